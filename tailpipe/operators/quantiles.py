@@ -16,8 +16,9 @@ statistics by histogram refinement:
    value from a range, and in practice two or three passes suffice.
 
 Only the per-(group, bucket) counts are shuffled, so skewed groups (a third of
-all rows under one key) cost the same as any other. The small search state is
-checkpointed between passes to keep lineage short.
+all rows under one key) cost the same as any other. The search state (a few
+rows per group) is carried between passes as a local relation when small and
+checkpointed otherwise, so lineage never grows with the number of passes.
 
 The p-quantile of n sorted values v1..vn is vk + (h - k)(vk+1 - vk) with
 h = 1 + (n - 1)p and k = floor(h), linear interpolation between order
@@ -31,6 +32,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tailpipe.functions.columns import is_missing
 from tailpipe.plans.materialize import materialize
@@ -106,30 +108,33 @@ def _first_pass(values: DataFrame, keys: Sequence[str], probabilities: Sequence[
     hist = values.groupBy(*keys, _bucket(position, buckets).alias("bucket")).agg(
         F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
     )
-    hist = _cumulate(hist, keys)
-    sizes = hist.groupBy(*keys).agg(F.sum("cnt").alias("n"))
+    # Group size from the same window partitioning as the running count: one shuffle.
+    hist = _cumulate(hist, keys).withColumn("n", F.sum("cnt").over(Window.partitionBy(*keys)))
     # Rank k0+1 always, and k0+2 when the quantile falls between two values.
     wanted = []
     for pi, p in enumerate(probabilities):
         pos = (F.col("n") - 1) * F.lit(float(p))
         k0 = F.floor(pos)
         frac = pos - k0
-        wanted.append(F.struct(F.lit(pi).alias("pi"), F.lit(0).alias("j"), frac.alias("frac"), (k0 + 1).alias("r")))
-        wanted.append(
-            F.struct(
-                F.lit(pi).alias("pi"),
-                F.lit(1).alias("j"),
-                frac.alias("frac"),
-                F.when(frac > 0, k0 + 2).alias("r"),
+        for j in (0, 1):
+            rank = k0 + 1 if j == 0 else F.when(frac > 0, k0 + 2)
+            wanted.append(
+                F.struct(F.lit(pi).alias("pi"), F.lit(j).alias("j"), frac.alias("frac"), rank.cast("long").alias("r"))
             )
-        )
-    targets = (
-        sizes.select(*keys, "n", F.inline(F.array(*wanted)))
-        .where(F.col("r").isNotNull())
-        .withColumn("r", F.col("r").cast("long"))
+    located = hist.select("*", F.inline(F.array(*wanted))).where(
+        (F.col("cum_before") < F.col("r")) & (F.col("r") <= F.col("cum"))
+    )
+    return located.select(
+        *keys,
+        "pi",
+        "j",
+        "frac",
+        "n",
+        (F.col("r") - F.col("cum_before")).alias("r"),
+        F.col("bmin").alias("lo"),
+        F.col("bmax").alias("hi"),
+        (F.col("bmin") == F.col("bmax")).alias("resolved"),
     )
-    # Without group keys there are at most 2 x len(probabilities) targets.
-    return _locate(targets, hist, keys, keys, broadcast=not keys)
 
 
 def _refine(values: DataFrame, active: DataFrame, keys: Sequence[str], buckets: int, n_active: int) -> DataFrame:
@@ -152,6 +157,20 @@ def _refine(values: DataFrame, active: DataFrame, keys: Sequence[str], buckets:
     return _locate(active, hist, keys, range_keys, broadcast=small)
 
 
+# Largest search state (rows) carried between passes on the driver; a state
+# this small is re-sent as a local relation, which also cuts its lineage.
+LOCAL_STATE_LIMIT = 10_000
+
+
+def _settle(located: DataFrame) -> tuple[DataFrame, list | None]:
+    """Compute the search state once; keep it local when small, else checkpoint it."""
+    rows = located.limit(LOCAL_STATE_LIMIT + 1).collect()
+    if len(rows) <= LOCAL_STATE_LIMIT:
+        spark = located.sparkSession
+        return spark.createDataFrame(rows, schema=located.schema), rows
+    return materialize(located), None
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -165,7 +184,7 @@ def exact_quantiles(
     NULL and NaN values are ignored. Returns one row per group that has values:
     the group keys, ``n`` and one double column per probability (named by
     ``names``, default ``q0``, ``q1``, ...). NULL group keys form their own group.
-    Runs a few Spark jobs (one per refinement pass); the result is small.
+    Runs one Spark job per refinement pass; the result is small.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probabilities))]
     if len(names) != len(probabilities):
@@ -177,14 +196,19 @@ def exact_quantiles(
     values = df.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{value}`").cast("double").alias("_v")).where(
         ~is_missing("_v")
     )
-    state = materialize(_first_pass(values, keys, probabilities, buckets))
+    state, rows = _settle(_first_pass(values, keys, probabilities, buckets))
     while True:
-        active = state.where(~F.col("resolved"))
-        n_active = active.count()
+        if rows is not None:
+            n_active = sum(1 for r in rows if not r["resolved"])
+        else:
+            n_active = state.where(~F.col("resolved")).count()
         if n_active == 0:
             break
+        active = state.where(~F.col("resolved"))
         located = _refine(values, active, keys, buckets, n_active)
-        state = materialize(state.where(F.col("resolved")).unionByName(located))
+        state, rows = _settle(state.where(F.col("resolved")).unionByName(located))
+    if rows is not None:
+        return _assemble_local(state.sparkSession, rows, state.schema, keys, names)
     picked = state.groupBy(*keys, "pi").agg(
         F.first("n").alias("n"),
         F.first("frac").alias("frac"),
@@ -199,6 +223,25 @@ def exact_quantiles(
     )
 
 
+def _assemble_local(spark, rows: list, schema, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Interpolate the located order statistics of a small, local state."""
+    groups: dict[tuple, dict] = {}
+    for r in rows:
+        g = groups.setdefault(tuple(r[k] for k in keys), {"n": r["n"], "v": {}, "frac": {}})
+        g["v"][(r["pi"], r["j"])] = r["lo"]
+        g["frac"][r["pi"]] = r["frac"]
+    out = []
+    for key, g in groups.items():
+        qs = []
+        for pi in range(len(names)):
+            v1, v2 = g["v"].get((pi, 0)), g["v"].get((pi, 1))
+            qs.append(v1 if v2 is None else v1 + g["frac"][pi] * (v2 - v1))
+        out.append((*key, g["n"], *qs))
+    fields = [schema[k] for k in keys] + [T.StructField("n", T.LongType())]
+    fields += [T.StructField(name, T.DoubleType()) for name in names]
+    return spark.createDataFrame(out, T.StructType(fields))
+
+
 def approx_quantiles(
     df: DataFrame,
     value: str,

@@ -440,3 +440,46 @@ def chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     finally:
         clean.unpersist()
     return spark.createDataFrame(counts, "chart int, name string, rows bigint").orderBy("chart")
+
+
+# Spreadsheet deliveries
+
+
+def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, WORKBOOKS)
+
+
+def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable files and sheets lacking declared columns, with the reason."""
+    from tailpipe.sources.workbooks import workbook_quarantine as quarantine
+
+    return quarantine(_workbook_files(spark, data_dir))
+
+
+def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet of every readable workbook with row count and conformance."""
+    from tailpipe.sources.workbooks import sheet_inventory
+
+    return sheet_inventory(_workbook_files(spark, data_dir))
+
+
+def workbook_full_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis from workbook files; returns the vehicle summary.
+
+    Ingests the first sheet of each readable file when it carries the declared
+    columns, writes the quarantine list next to the summaries, and analyses
+    the eleven declared vehicle types.
+    """
+    from tailpipe.sources.schema import declared_columns
+    from tailpipe.sources.workbooks import ingest_workbooks, workbook_quarantine as quarantine
+
+    out_dir = out_dir or run_output_dir(spark, "workbook-analysis")
+    files = _workbook_files(spark, data_dir)
+    sinks.write_table(quarantine(files), f"{out_dir}/quarantine", "parquet", single_file=True)
+    # Decoding runs Python over every archive; land the rows as Parquet once so
+    # the bound passes and the summary scan read columns instead of re-decoding.
+    rows = ingest_workbooks(files, sheet=0).select("path", "sheet", "row_number", *declared_columns())
+    landed = sinks.write_table(rows, f"{out_dir}/landed_rows", "parquet")
+    wide = sinks.read_parquet(spark, landed).select(*[F.col(f"`{c}`") for c in declared_columns()])
+    result = run_full_analysis(wide, out_dir, exclude=())
+    return sinks.read_parquet(spark, result.paths["vehicle.parquet"])
