@@ -28,6 +28,7 @@ statistics (Hyndman and Fan type 7), the same definition as Spark's
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,7 +102,9 @@ def _locate(
     )
 
 
-def _first_pass(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], buckets: int) -> DataFrame:
+def _first_pass(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], buckets: int, nearest: bool = False
+) -> DataFrame:
     """Log-scale histogram, group sizes and the located bucket of every target rank."""
     v = F.col("_v")
     position = (_log_key(v) + _LOG_SPAN) / (2 * _LOG_SPAN) * buckets
@@ -110,10 +113,13 @@ def _first_pass(values: DataFrame, keys: Sequence[str], probabilities: Sequence[
     )
     # Group size from the same window partitioning as the running count: one shuffle.
     hist = _cumulate(hist, keys).withColumn("n", F.sum("cnt").over(Window.partitionBy(*keys)))
-    # Rank k0+1 always, and k0+2 when the quantile falls between two values.
+    # Rank k0+1 always, and k0+2 when the quantile falls between two values;
+    # with ``nearest`` only the order statistic closest to 1 + (n-1)p.
     wanted = []
     for pi, p in enumerate(probabilities):
         pos = (F.col("n") - 1) * F.lit(float(p))
+        if nearest:
+            pos = F.floor(pos + 0.5)
         k0 = F.floor(pos)
         frac = pos - k0
         for j in (0, 1):
@@ -178,14 +184,19 @@ def exact_quantiles(
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    interpolation: str = "linear",
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by``.
 
     NULL and NaN values are ignored. Returns one row per group that has values:
     the group keys, ``n`` and one double column per probability (named by
     ``names``, default ``q0``, ``q1``, ...). NULL group keys form their own group.
-    Runs one Spark job per refinement pass; the result is small.
+    ``interpolation='nearest'`` returns the order statistic nearest to rank
+    1 + (n-1)p instead of interpolating. Runs one Spark job per refinement
+    pass; the result is small.
     """
+    if interpolation not in ("linear", "nearest"):
+        raise ValueError("interpolation is 'linear' or 'nearest'")
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probabilities))]
     if len(names) != len(probabilities):
         raise ValueError("one name per probability")
@@ -196,7 +207,7 @@ def exact_quantiles(
     values = df.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{value}`").cast("double").alias("_v")).where(
         ~is_missing("_v")
     )
-    state, rows = _settle(_first_pass(values, keys, probabilities, buckets))
+    state, rows = _settle(_first_pass(values, keys, probabilities, buckets, interpolation == "nearest"))
     while True:
         if rows is not None:
             n_active = sum(1 for r in rows if not r["resolved"])
@@ -250,23 +261,42 @@ def approx_quantiles(
     names: Sequence[str] | None = None,
     relative_error: float = 1e-4,
 ) -> DataFrame:
-    """Approximate quantiles per group from Spark's Greenwald-Khanna sketch.
-
-    Each result is a value of the group whose rank is within
-    ``relative_error * n`` of the wanted rank. One lazy aggregation; the sketch
-    merges partially, so memory per task stays bounded for any group size.
+    """Quantiles per group whose rank is within ``relative_error * n`` of 1 + (n-1)p.
+
+    Each result is a value of the group. Large groups use Spark's
+    Greenwald-Khanna sketch in one partial aggregation (bounded memory per
+    task for any group size), run at a quarter of the allowed error because
+    the sketch aims at rank ceil(p n), up to one rank away. Groups too small
+    for that margin (n < 4 / (3 relative_error)) are answered exactly with the
+    nearest order statistic, which is the closest any value can be.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probabilities))]
     if not 0.0 < relative_error <= 1.0:
         raise ValueError("relative_error must be in (0, 1]")
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    keys = list(by)
+    accuracy = max(1, int(math.ceil(4.0 / relative_error)))
+    small_n = int(math.ceil(4.0 / (3.0 * relative_error)))
     v = F.col(f"`{value}`").cast("double")
-    values = df.select(*[F.col(f"`{k}`") for k in by], v.alias("_v")).where(~is_missing("_v"))
-    agg = values.groupBy(*by).agg(
+    values = df.select(*[F.col(f"`{k}`") for k in keys], v.alias("_v")).where(~is_missing("_v"))
+    agg = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", [float(p) for p in probabilities], accuracy).alias("_qs"),
     )
-    return agg.select(*by, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+    sketched = agg.select(*keys, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+    sketched, rows = _settle(sketched)
+    n_small = sum(1 for r in rows if r["n"] < small_n) if rows is not None else sketched.where(
+        F.col("n") < small_n).count()
+    if n_small == 0:
+        return sketched
+    small = sketched.where(F.col("n") < small_n).select(*keys)
+    if keys:
+        cond = [F.col(f"d.`{k}`").eqNullSafe(F.col(f"s.`{k}`")) for k in keys]
+        s_tab = F.broadcast(small.alias("s")) if n_small <= BROADCAST_ROW_LIMIT else small.alias("s")
+        subset = df.alias("d").join(s_tab, cond, "left_semi")
+    else:
+        subset = df
+    exact = exact_quantiles(subset, value, probabilities, keys, names, interpolation="nearest")
+    return sketched.where(F.col("n") >= small_n).unionByName(exact)
 
 
 def quantiles(

@@ -305,9 +305,8 @@ def pivot_year_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OUTLIER_COLUMNS = ("TOID", "pollutant", "year", "vehicle_type", "emissions")
 
-# Relative rank error of the approximate box statistics, kept below the 1e-4
-# they promise so that differences in rank conventions stay inside it.
-APPROX_BOX_ERROR = 2.5e-5
+# Relative rank error promised by the approximate box statistics.
+APPROX_BOX_ERROR = 1e-4
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
