@@ -25,20 +25,26 @@ from pyspark.sql import functions as F
 
 from tailpipe.functions.columns import is_missing
 from tailpipe.operators.quantiles import BROADCAST_ROW_LIMIT, quantiles
+from tailpipe.plans.materialize import settle
+from tailpipe.sources.tables import spread
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
+# Largest density table (groups x points) kept on the driver between steps.
+LOCAL_GRID_ROWS = 100_000
+
 # Share of the largest grid density that the binned density may be off by.
 DEFAULT_DENSITY_TOLERANCE = 1e-3
 
 
-def _join_group_table(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_group_table(facts: DataFrame, table: DataFrame, keys: Sequence[str], n_groups: int | None = None) -> DataFrame:
     """Join fact rows to a one-row-per-group table on NULL-safe keys.
 
     The group table is broadcast when its row count is under a fixed limit;
     otherwise both sides shuffle and adaptive execution splits skewed keys.
     """
-    n_groups = table.count()
+    if n_groups is None:
+        n_groups = table.count()
     t = table.alias("g")
     if n_groups <= BROADCAST_ROW_LIMIT:
         t = F.broadcast(t)
@@ -166,8 +172,11 @@ def density_grid(
     by = [by] if isinstance(by, str) else list(by)
     if points < 2:
         raise ValueError("need at least two grid points")
-    params = density_parameters(facts, by, value, points, cut)
-    joined = _join_group_table(facts.where(~is_missing(value)), params, by)
+    params, rows = settle(density_parameters(facts, by, value, points, cut))
+    # Each fact is evaluated ``points`` times: spread the narrow projection
+    # over all cores when the input arrives in few partitions.
+    narrow = spread(facts.select(*by, value).where(~is_missing(value)))
+    joined = _join_group_table(narrow, params, by, None if rows is None else len(rows))
     i = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
     expanded = joined.select(
         *[F.col(f"g.`{k}`").alias(k) for k in by],
@@ -222,7 +231,9 @@ def density_grid_binned(
     params = params.withColumn("w", width).withColumn(
         "err", F.col("w") * F.col("w") / (F.lit(8.0 * _SQRT_2PI) * F.pow(F.col("h"), 3))
     )
-    joined = _join_group_table(facts.where(~is_missing(value)), params, by)
+    params, rows = settle(params)
+    n_groups = None if rows is None else len(rows)
+    joined = _join_group_table(facts.where(~is_missing(value)), params, by, n_groups)
     v, vmin, w = F.col(f"f.`{value}`"), F.col("g.vmin"), F.col("g.w")
     pos = (v - vmin) / w
     j = F.floor(pos)
@@ -237,7 +248,7 @@ def density_grid_binned(
         ),
     )
     bins = split.groupBy(*by, "j").agg(F.sum("wt").alias("wt"))
-    binned = _join_group_table(bins, params, by)
+    binned = _join_group_table(bins, params, by, n_groups)
     center = F.col("g.vmin") + F.col("f.j") * F.col("g.w")
     expanded = binned.select(
         *[F.col(f"g.`{k}`").alias(k) for k in by],
@@ -261,6 +272,7 @@ def density_grid_binned(
     )
     density = F.col("_k") / (F.col("n") * F.col("h") * F.lit(_SQRT_2PI))
     approx = sums.select(*by, F.col("i").cast("int").alias("i"), x.alias("x"), density.alias("density"), "err")
+    approx, _ = settle(approx, max(LOCAL_GRID_ROWS, points))
     # Confirm the bound with the computed peak: err <= tolerance * (peak - err).
     peaks = approx.groupBy(*by).agg(F.max("density").alias("peak"), F.first("err").alias("err"))
     unconfirmed = peaks.where(F.col("err") > F.lit(tolerance) * (F.col("peak") - F.col("err"))).select(*by)

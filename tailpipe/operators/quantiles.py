@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailpipe.functions.columns import is_missing
-from tailpipe.plans.materialize import materialize
+from tailpipe.plans.materialize import LOCAL_ROW_LIMIT, materialize, settle
 
 # Buckets per histogram pass; the shuffled state per group is at most this many rows.
 DEFAULT_BUCKETS = 1 << 16
@@ -163,18 +163,9 @@ def _refine(values: DataFrame, active: DataFrame, keys: Sequence[str], buckets:
     return _locate(active, hist, keys, range_keys, broadcast=small)
 
 
-# Largest search state (rows) carried between passes on the driver; a state
-# this small is re-sent as a local relation, which also cuts its lineage.
-LOCAL_STATE_LIMIT = 10_000
-
-
 def _settle(located: DataFrame) -> tuple[DataFrame, list | None]:
     """Compute the search state once; keep it local when small, else checkpoint it."""
-    rows = located.limit(LOCAL_STATE_LIMIT + 1).collect()
-    if len(rows) <= LOCAL_STATE_LIMIT:
-        spark = located.sparkSession
-        return spark.createDataFrame(rows, schema=located.schema), rows
-    return materialize(located), None
+    return settle(located, LOCAL_ROW_LIMIT)
 
 
 def exact_quantiles(
@@ -292,10 +283,12 @@ def approx_quantiles(
     if keys:
         cond = [F.col(f"d.`{k}`").eqNullSafe(F.col(f"s.`{k}`")) for k in keys]
         s_tab = F.broadcast(small.alias("s")) if n_small <= BROADCAST_ROW_LIMIT else small.alias("s")
-        subset = df.alias("d").join(s_tab, cond, "left_semi")
+        # The small groups hold fewer than n_small * small_n facts in all:
+        # extract them in one pass and refine on that copy, not on the input.
+        subset = materialize(values.alias("d").join(s_tab, cond, "left_semi"))
     else:
-        subset = df
-    exact = exact_quantiles(subset, value, probabilities, keys, names, interpolation="nearest")
+        subset = values
+    exact = exact_quantiles(subset, "_v", probabilities, keys, names, interpolation="nearest")
     return sketched.where(F.col("n") >= small_n).unionByName(exact)
 
 

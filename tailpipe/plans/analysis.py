@@ -27,7 +27,7 @@ from tailpipe.operators.reshape import normalize_types, to_long
 from tailpipe.operators.summary import cube_stage_counts, summaries, summary_cube
 from tailpipe.plans.materialize import materialize
 from tailpipe.sources.schema import DECLARED_VEHICLES, TOTAL_VEHICLE
-from tailpipe.sources.sinks import write_csv, write_parquet, write_table
+from tailpipe.sources.sinks import csv_writers, parquet_writers, run_concurrently, table_writer
 
 log = logging.getLogger("tailpipe")
 
@@ -44,23 +44,21 @@ class Cleaning:
     keep: Column | None = None
     by: Sequence[str] = ()
 
-    def observed_clean(self, value: str = "emissions") -> tuple[DataFrame, Observation]:
-        """The clean facts with stage row counts observed while they are computed.
+    def observed_clean(self) -> tuple[DataFrame, Observation]:
+        """The clean facts with their row count observed while they are computed.
 
-        The counts ('loaded', 'non_missing', 'trimmed') cost no extra pass:
-        ``Observation.get`` returns them once an action over the returned
-        DataFrame has run. Only pooled cleanings support this.
+        ``Observation.get`` returns ``{'trimmed': rows}`` once an action over
+        the returned DataFrame has run; counting costs no extra pass.
         """
-        if self.keep is None:
-            raise ValueError("stage counts are observed for pooled cleaning only")
         observation = Observation("cleaning")
-        observed = self.facts.observe(
-            observation,
-            F.count(F.lit(1)).alias("loaded"),
-            F.count_if(~is_missing(value)).alias("non_missing"),
-            F.count_if(self.keep).alias("trimmed"),
-        )
-        return observed.where(self.keep), observation
+        return self.clean.observe(observation, F.count(F.lit(1)).alias("trimmed")), observation
+
+    def non_missing_count(self) -> int | None:
+        """Facts left after dropping missing values, known from the bound passes."""
+        if self.bounds is None or self.by:
+            return None
+        rows = self.bounds.select("n").collect()
+        return rows[0]["n"] if rows else 0
 
 
 def clean_facts(
@@ -159,12 +157,12 @@ def analyze_facts(
         log.info("stage %s: %d rows", row["stage"], row["rows"])
     paths: dict[str, str] = {}
     if out_dir is not None:
-        for name, path in write_csv(tables, out_dir).items():
-            paths[f"{name}.csv"] = path
-        for name, path in write_parquet(tables, out_dir).items():
-            paths[f"{name}.parquet"] = path
+        # Every output is small; write them side by side.
+        writes = {f"{name}.csv": w for name, w in csv_writers(tables, out_dir).items()}
+        writes.update({f"{name}.parquet": w for name, w in parquet_writers(tables, out_dir).items()})
         for name, df in (("stage_counts", stages), ("report_totals", totals), ("report_preview", preview)):
-            paths[name] = write_table(df, os.path.join(out_dir, f"{name}.csv"), "csv", single_file=True)
+            writes[name] = table_writer(df, os.path.join(out_dir, f"{name}.csv"), "csv", single_file=True)
+        paths = run_concurrently(writes)
     return AnalysisResult(tables, stages, totals, preview, paths)
 
 

@@ -12,6 +12,8 @@ to the exact pooled 1st..99th percentile range before summarising.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ from tailpipe.sources import sinks
 from tailpipe.sources.schema import conform_wide as conform
 from tailpipe.sources.tables import read_table
 
+log = logging.getLogger("tailpipe")
+
 LINKS = "link_emissions"
 LONG = "emission_facts"
 WORKBOOKS = "emission_workbooks"
@@ -127,11 +131,17 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-missing facts trimmed to the exact pooled 1st..99th percentiles.
 
-    Row counts before and after cleaning ('loaded', 'non_missing', 'trimmed')
-    are observed while the result is computed, at no extra pass; Spark
-    reports them as the observed metrics named ``cleaning`` of the query.
+    Reports the rows loaded (wide rows times measures, from the Parquet row
+    count) and left after dropping missing values (known from the bound
+    passes); the rows kept are observed as metric ``cleaning.trimmed`` while
+    the result is computed, at no extra pass.
     """
-    clean, _ = clean_wide(_links(spark, data_dir)).observed_clean()
+    links = _links(spark, data_dir)
+    cleaning = clean_wide(links)
+    measures = len([c for c in links.columns if c.startswith("Road_") and not c.startswith("Road_Total_")])
+    log.info("stage loaded: %d rows", links.count() * measures)
+    log.info("stage non_missing: %d rows", cleaning.non_missing_count())
+    clean, _ = cleaning.observed_clean()
     return clean.select(*FACT_OUTPUT)
 
 
@@ -432,10 +442,9 @@ def chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     clean = cleaning.clean.select(*FACT_OUTPUT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = chart_tables(clean, cube)
-        counts = []
-        for chart, name in CHARTS:
-            path = sinks.write_table(tables[name], f"{out_dir}/{name}", "parquet", single_file=True)
-            counts.append((chart, name, sinks.read_parquet(spark, path).count()))
+        writes = {name: sinks.table_writer(tables[name], f"{out_dir}/{name}", "parquet", True) for _, name in CHARTS}
+        paths = sinks.run_concurrently(writes)
+        counts = [(chart, name, sinks.read_parquet(spark, paths[name]).count()) for chart, name in CHARTS]
     finally:
         clean.unpersist()
     return spark.createDataFrame(counts, "chart int, name string, rows bigint").orderBy("chart")

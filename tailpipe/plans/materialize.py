@@ -45,3 +45,21 @@ def run_output_dir(spark, name: str) -> str:
     if not base:
         raise ValueError("no output folder given and spark.checkpoint.dir is not set")
     return f"{base.rstrip('/')}/tailpipe-output/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Largest table (rows) settled on the driver as a local relation.
+LOCAL_ROW_LIMIT = 10_000
+
+
+def settle(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> tuple[DataFrame, list | None]:
+    """Compute a small per-group table once and cut its lineage.
+
+    Tables of at most ``limit`` rows (one row per group, or per group and grid
+    point) come back as a local relation, which later joins broadcast without a
+    job; larger ones are checkpointed to the shared checkpoint folder. Returns
+    the table and its rows when local (None otherwise).
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return df.sparkSession.createDataFrame(rows, schema=df.schema), rows
+    return materialize(df), None
