@@ -491,3 +491,19 @@ def workbook_full_analysis(spark: SparkSession, data_dir: str, out_dir: str | No
     wide = sinks.read_parquet(spark, landed).select(*[F.col(f"`{c}`") for c in declared_columns()])
     result = run_full_analysis(wide, out_dir, exclude=())
     return sinks.read_parquet(spark, result.paths["vehicle.parquet"])
+
+
+def workbook_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the workbook table as a stream; return the rows landed so far.
+
+    Every conforming sheet of every readable file is decoded (one sheet per
+    pollutant), micro-batch by micro-batch, with unreadable files and
+    non-conforming sheets quarantined next to the rows.
+    """
+    from tailpipe.streaming.landing import file_table_stream, read_ingested, start_ingest
+
+    out_dir = out_dir or run_output_dir(spark, "workbook-stream")
+    schema = _workbook_files(spark, data_dir).schema
+    stream = file_table_stream(spark, data_dir, WORKBOOKS, schema)
+    start_ingest(stream, out_dir, f"{out_dir}/_checkpoint", sheet=None, available_now=True).awaitTermination()
+    return read_ingested(spark, out_dir)
