@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -438,15 +437,12 @@ def chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     out_dir = out_dir or run_output_dir(spark, "chart-data")
     cleaning = clean_wide(_links(spark, data_dir))
     cube = analysis_cube(cleaning)
-    # The clean facts feed several passes (quartiles, fences, density), so keep them.
-    clean = cleaning.clean.select(*FACT_OUTPUT).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = chart_tables(clean, cube)
-        writes = {name: sinks.table_writer(tables[name], f"{out_dir}/{name}", "parquet", True) for _, name in CHARTS}
-        paths = sinks.run_concurrently(writes)
-        counts = [(chart, name, sinks.read_parquet(spark, paths[name]).count()) for chart, name in CHARTS]
-    finally:
-        clean.unpersist()
+    # The box and density charts re-read the clean facts per pass (pruned
+    # columnar scans) instead of caching a fact-sized table on the executors.
+    tables = chart_tables(cleaning.clean.select(*FACT_OUTPUT), cube)
+    writes = {name: sinks.table_writer(tables[name], f"{out_dir}/{name}", "parquet", True) for _, name in CHARTS}
+    paths = sinks.run_concurrently(writes)
+    counts = [(chart, name, sinks.read_parquet(spark, paths[name]).count()) for chart, name in CHARTS]
     return spark.createDataFrame(counts, "chart int, name string, rows bigint").orderBy("chart")
 
 
