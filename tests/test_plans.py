@@ -58,7 +58,8 @@ def test_cube_reads_only_what_it_aggregates(spark, data_root):
     plan = plan_of(summary_cube(cleaning.facts, keep=cleaning.keep, present=~is_missing("emissions")))
     read = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
     assert "TOID" not in read and "emissions_units" not in read and "Road_Total" not in read
-    assert plan.count("Exchange") == 1 and "partial_sum" in plan
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "partial_sum" in plan
 
 
 def test_workbook_decoding_is_the_only_python_step(spark, data_root):
