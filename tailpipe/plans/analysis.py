@@ -110,7 +110,12 @@ def clean_wide(
 
 
 def analysis_cube(cleaning: Cleaning, value: str = "emissions") -> DataFrame:
-    """The summary cube of a cleaning, with stage counts, materialised (it is small)."""
+    """The summary cube of a cleaning, with stage counts, checkpointed once.
+
+    The cube is small (one row per year, pollutant and vehicle type) and feeds
+    every summary, report figure and chart; a checkpoint keeps each of those
+    plans short. (Measured: faster downstream than a local relation.)
+    """
     if cleaning.keep is not None:
         cube = summary_cube(cleaning.facts, value, keep=cleaning.keep, present=~is_missing(value))
     else:
