@@ -475,16 +475,17 @@ def workbook_full_analysis(spark: SparkSession, data_dir: str, out_dir: str | No
     the eleven declared vehicle types.
     """
     from tailpipe.sources.schema import declared_columns
-    from tailpipe.sources.workbooks import ingest_workbooks, workbook_quarantine as quarantine
+    from tailpipe.sources.workbooks import decode_workbooks, quarantine_of, rows_of
 
     out_dir = out_dir or run_output_dir(spark, "workbook-analysis")
     files = _workbook_files(spark, data_dir)
-    sinks.write_table(quarantine(files), f"{out_dir}/quarantine", "parquet", single_file=True)
-    # Decoding runs Python over every archive; land the rows as Parquet once so
-    # the bound passes and the summary scan read columns instead of re-decoding.
-    rows = ingest_workbooks(files, sheet=0).select("path", "sheet", "row_number", *declared_columns())
-    landed = sinks.write_table(rows, f"{out_dir}/landed_rows", "parquet")
-    wide = sinks.read_parquet(spark, landed).select(*[F.col(f"`{c}`") for c in declared_columns()])
+    # Decoding runs Python over every archive: decode once, land the result as
+    # Parquet, and read rows and quarantine from it; the bound passes and the
+    # summary scan then read columns instead of re-decoding.
+    landed = sinks.write_table(decode_workbooks(files, sheet=0), f"{out_dir}/decoded", "parquet")
+    decoded = sinks.read_parquet(spark, landed)
+    sinks.write_table(quarantine_of(decoded), f"{out_dir}/quarantine", "parquet", single_file=True)
+    wide = rows_of(decoded).select(*[F.col(f"`{c}`") for c in declared_columns()])
     result = run_full_analysis(wide, out_dir, exclude=())
     return sinks.read_parquet(spark, result.paths["vehicle.parquet"])
 
