@@ -78,9 +78,13 @@ def rollup(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merged.select(*keys, "n", "total", (F.col("total") / F.col("n")).alias("mean"), std.alias("std"))
 
 
-def _order(df: DataFrame, name: str) -> DataFrame:
+def order_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by ``keys``; a key written ``"name desc"`` sorts descending.
+
+    Ascending keys put NULL first, descending keys put it last.
+    """
     cols = []
-    for key in SUMMARY_ORDER[name]:
+    for key in keys:
         if key.endswith(" desc"):
             cols.append(F.col(key[: -len(" desc")]).desc())
         else:
@@ -88,6 +92,10 @@ def _order(df: DataFrame, name: str) -> DataFrame:
     return df.orderBy(*cols)
 
 
+def _order(df: DataFrame, name: str) -> DataFrame:
+    return order_summary(df, SUMMARY_ORDER[name])
+
+
 def temporal_summary(cube: DataFrame, digits: int | None = 2) -> DataFrame:
     """(year, pollutant, sum, mean, std) ordered by year then pollutant."""
     r = rollup(cube, ["year", "pollutant"])

@@ -467,6 +467,13 @@ def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_inventory(_workbook_files(spark, data_dir))
 
 
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows of the first sheet of each readable workbook that carries the declared columns."""
+    from tailpipe.sources.workbooks import ingest_workbooks
+
+    return ingest_workbooks(_workbook_files(spark, data_dir), sheet=0)
+
+
 def workbook_full_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole analysis from workbook files; returns the vehicle summary.
 
