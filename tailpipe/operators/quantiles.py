@@ -168,6 +168,27 @@ def _settle(located: DataFrame) -> tuple[DataFrame, list | None]:
     return settle(located, LOCAL_ROW_LIMIT)
 
 
+def _refine_pooled(values: DataFrame, active_rows: list, active: DataFrame, buckets: int) -> DataFrame:
+    """A refinement pass without group keys and with a known, small state.
+
+    The active ranges are pairwise disjoint, so each value belongs to at most
+    one; the range is picked by a CASE over literal bounds, with no join.
+    """
+    ranges = sorted({(r["lo"], r["hi"]) for r in active_rows})
+    v = F.col("_v")
+    rid = F.coalesce(*[F.when(v.between(F.lit(lo), F.lit(hi)), F.lit(i)) for i, (lo, hi) in enumerate(ranges)])
+    tagged = values.select(v, rid.alias("_rid")).where(F.col("_rid").isNotNull())
+    lo = F.coalesce(*[F.when(F.col("_rid") == i, F.lit(a)) for i, (a, _) in enumerate(ranges)])
+    hi = F.coalesce(*[F.when(F.col("_rid") == i, F.lit(b)) for i, (_, b) in enumerate(ranges)])
+    position = F.when(v >= hi, F.lit(float(buckets - 1))).when(v <= lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo) * buckets)
+    hist = tagged.groupBy("_rid", _bucket(position, buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
+    )
+    hist = hist.select(lo.alias("lo"), hi.alias("hi"), "bucket", "cnt", "bmin", "bmax")
+    hist = _cumulate(hist, ["lo", "hi"])
+    return _locate(active, hist, [], ["lo", "hi"], broadcast=True)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -207,7 +228,10 @@ def exact_quantiles(
         if n_active == 0:
             break
         active = state.where(~F.col("resolved"))
-        located = _refine(values, active, keys, buckets, n_active)
+        if not keys and rows is not None:
+            located = _refine_pooled(values, [r for r in rows if not r["resolved"]], active, buckets)
+        else:
+            located = _refine(values, active, keys, buckets, n_active)
         state, rows = _settle(state.where(F.col("resolved")).unionByName(located))
     if rows is not None:
         return _assemble_local(state.sparkSession, rows, state.schema, keys, names)
