@@ -105,8 +105,16 @@ def decode_measure_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_long_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wide row unpivoted into 48 long facts, ``Total`` included."""
-    return to_long(_links(spark, data_dir), exclude=())
+    """Every wide row unpivoted into one long fact per measure, ``Total`` included.
+
+    Reports the loaded row count: wide rows (the Parquet row count, read from
+    file metadata) times measure columns, which the unpivot emits exactly.
+    """
+    links = _links(spark, data_dir)
+    facts = to_long(links, exclude=())
+    measures = len([c for c in links.columns if c.startswith("Road_")])
+    log.info("loaded %d facts (%d measures per row)", links.count() * measures, measures)
+    return facts
 
 
 def conform_wide(spark: SparkSession, data_dir: str) -> DataFrame:
