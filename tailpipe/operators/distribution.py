@@ -156,6 +156,45 @@ def _grid_x(a: Column, b: Column, i: Column, points: int) -> Column:
     return a + i * (b - a) / (points - 1)
 
 
+# Beyond 38.6 bandwidths exp(-z^2/2) underflows to exactly 0.0 in doubles, so
+# grid points farther than this from a value add nothing to its sums.
+_KERNEL_REACH = 40.0
+
+
+def _grid_indices(center: Column, a: Column, b: Column, h: Column, points: int) -> Column:
+    """Grid indices within ``_KERNEL_REACH`` bandwidths of ``center``.
+
+    Skipping the others leaves every sum bit-identical (they add exact zeros),
+    while the work per value shrinks with the bandwidth: on large groups only a
+    few grid points are near each value.
+    """
+    step = (b - a) / (points - 1)
+    first = F.greatest(F.lit(0), F.ceil((center - _KERNEL_REACH * h - a) / step).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((center + _KERNEL_REACH * h - a) / step).cast("int"))
+    return F.explode(F.sequence(first, F.greatest(first, last)))
+
+
+def _on_grid(
+    params: DataFrame, sums: DataFrame, by: Sequence[str], points: int, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Every grid point of every group with its density (0 where no value reaches).
+
+    Both inputs have at most groups x ``points`` rows.
+    """
+    grid = params.select(*by, "n", "h", "a", "b", *extra, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    cond = [F.col(f"g.`{k}`").eqNullSafe(F.col(f"s.`{k}`")) for k in by] + [F.col("g.i") == F.col("s.i")]
+    joined = grid.alias("g").join(sums.alias("s"), cond, "left")
+    x = _grid_x(F.col("g.a"), F.col("g.b"), F.col("g.i"), points)
+    density = F.coalesce(F.col("s._k"), F.lit(0.0)) / (F.col("g.n") * F.col("g.h") * F.lit(_SQRT_2PI))
+    return joined.select(
+        *[F.col(f"g.`{k}`").alias(k) for k in by],
+        F.col("g.i").cast("int").alias("i"),
+        x.alias("x"),
+        density.alias("density"),
+        *[F.col(f"g.`{c}`").alias(c) for c in extra],
+    )
+
+
 def _kernel(x: Column, center: Column, h: Column) -> Column:
     z = (x - center) / h
     return F.exp(F.lit(-0.5) * z * z)
@@ -166,8 +205,9 @@ def density_grid(
 ) -> DataFrame:
     """Exact Gaussian kernel density per group: (group, i, x, density).
 
-    Every fact is evaluated at every grid point, so the work is facts times
-    ``points``; the sums combine partially per task before the small shuffle.
+    Every fact is evaluated at the grid points within reach of its kernel
+    (all of them on small groups, a few on large ones); the sums combine
+    partially per task before a shuffle of at most groups x ``points`` rows.
     """
     by = [by] if isinstance(by, str) else list(by)
     if points < 2:
@@ -177,7 +217,8 @@ def density_grid(
     # over all cores when the input arrives in few partitions.
     narrow = spread(facts.select(*by, value).where(~is_missing(value)))
     joined = _join_group_table(narrow, params, by, None if rows is None else len(rows))
-    i = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
+    v = F.col(f"f.`{value}`")
+    i = _grid_indices(v, F.col("g.a"), F.col("g.b"), F.col("g.h"), points).alias("i")
     expanded = joined.select(
         *[F.col(f"g.`{k}`").alias(k) for k in by],
         F.col(f"f.`{value}`").alias("_v"),
@@ -188,15 +229,8 @@ def density_grid(
         i,
     )
     x = _grid_x(F.col("a"), F.col("b"), F.col("i"), points)
-    sums = expanded.groupBy(*by, "i").agg(
-        F.first("n").alias("n"),
-        F.first("h").alias("h"),
-        F.first("a").alias("a"),
-        F.first("b").alias("b"),
-        F.sum(_kernel(x, F.col("_v"), F.col("h"))).alias("_k"),
-    )
-    density = F.col("_k") / (F.col("n") * F.col("h") * F.lit(_SQRT_2PI))
-    out = sums.select(*by, F.col("i").cast("int").alias("i"), x.alias("x"), density.alias("density"))
+    sums = expanded.groupBy(*by, "i").agg(F.sum(_kernel(x, F.col("_v"), F.col("h"))).alias("_k"))
+    out = _on_grid(params, sums, by, points)
     return out.orderBy(*[F.col(k).asc_nulls_first() for k in by], "i")
 
 
@@ -259,20 +293,11 @@ def density_grid_binned(
         F.col("g.a").alias("a"),
         F.col("g.b").alias("b"),
         F.col("g.err").alias("err"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"),
+        _grid_indices(center, F.col("g.a"), F.col("g.b"), F.col("g.h"), points).alias("i"),
     )
     x = _grid_x(F.col("a"), F.col("b"), F.col("i"), points)
-    sums = expanded.groupBy(*by, "i").agg(
-        F.first("n").alias("n"),
-        F.first("h").alias("h"),
-        F.first("a").alias("a"),
-        F.first("b").alias("b"),
-        F.first("err").alias("err"),
-        F.sum(F.col("wt") * _kernel(x, F.col("_c"), F.col("h"))).alias("_k"),
-    )
-    density = F.col("_k") / (F.col("n") * F.col("h") * F.lit(_SQRT_2PI))
-    approx = sums.select(*by, F.col("i").cast("int").alias("i"), x.alias("x"), density.alias("density"), "err")
-    approx, _ = settle(approx, max(LOCAL_GRID_ROWS, points))
+    sums = expanded.groupBy(*by, "i").agg(F.sum(F.col("wt") * _kernel(x, F.col("_c"), F.col("h"))).alias("_k"))
+    approx, _ = settle(_on_grid(params, sums, by, points, extra=("err",)), max(LOCAL_GRID_ROWS, points))
     # Confirm the bound with the computed peak: err <= tolerance * (peak - err).
     peaks = approx.groupBy(*by).agg(F.max("density").alias("peak"), F.first("err").alias("err"))
     unconfirmed = peaks.where(F.col("err") > F.lit(tolerance) * (F.col("peak") - F.col("err"))).select(*by)
