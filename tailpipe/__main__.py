@@ -5,7 +5,7 @@
 
 JOB is a function of ``tailpipe.plans.jobs`` (for example ``temporal_summary``,
 ``full_analysis``, ``workbook_quarantine``); DATA_DIR holds the inventory
-tables. The job's result is written to PATH (replacing earlier output) or
+tables. The job's result is written to PATH, which must not exist yet, or
 shown. ``python -m tailpipe --list`` prints the jobs.
 """
 
@@ -55,9 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     elif not args.out:
         parser.error("--out is needed to write a result")
     elif fmt == "csv":
-        result.write.mode("overwrite").option("header", True).csv(args.out)
+        result.write.mode("errorifexists").option("header", True).csv(args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     return 0
 
 
