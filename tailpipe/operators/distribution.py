@@ -302,11 +302,15 @@ def density_grid_binned(
     peaks = approx.groupBy(*by).agg(F.max("density").alias("peak"), F.first("err").alias("err"))
     unconfirmed = peaks.where(F.col("err") > F.lit(tolerance) * (F.col("peak") - F.col("err"))).select(*by)
     result = approx.drop("err")
-    if unconfirmed.count() > 0:
-        redo = _join_group_table(facts, unconfirmed, by).select(*[F.col(f"f.`{c}`").alias(c) for c in facts.columns])
+    n_unconfirmed = unconfirmed.count()
+    if n_unconfirmed > 0:
+        redo = _join_group_table(facts, unconfirmed, by, n_unconfirmed).select(
+            *[F.col(f"f.`{c}`").alias(c) for c in facts.columns]
+        )
         exact = density_grid(redo, by, value, points, cut)
+        u = unconfirmed.alias("u")
         keep = result.alias("r").join(
-            F.broadcast(unconfirmed.alias("u")),
+            F.broadcast(u) if n_unconfirmed <= BROADCAST_ROW_LIMIT else u,
             [F.col(f"r.`{k}`").eqNullSafe(F.col(f"u.`{k}`")) for k in by],
             "left_anti",
         )

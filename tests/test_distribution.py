@@ -66,3 +66,15 @@ def test_binned_density_within_tolerance(spark):
         assert binned[i].x == pytest.approx(r.x, rel=1e-9)
         assert abs(binned[i].density - r.density) <= 1e-3 * peak
     assert all(math.isfinite(r.density) for r in binned.values())
+
+
+def test_binned_density_falls_back_to_exact_when_bound_unconfirmed(spark):
+    rng = np.random.default_rng(21)
+    facts = spark.createDataFrame(
+        [("a", float(v)) for v in rng.normal(0, 1, 500)] + [("b", float(v)) for v in rng.exponential(2, 300)],
+        "pollutant string, emissions double",
+    )
+    exact = {(r.pollutant, r.i): r.density for r in density_grid(facts, "pollutant").collect()}
+    strict = {(r.pollutant, r.i): r.density for r in density_grid_binned(facts, "pollutant", tolerance=1e-15).collect()}
+    assert strict.keys() == exact.keys()
+    assert all(strict[k] == pytest.approx(exact[k], rel=1e-12, abs=1e-15) for k in exact)
