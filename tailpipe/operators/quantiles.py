@@ -168,25 +168,46 @@ def _settle(located: DataFrame) -> tuple[DataFrame, list | None]:
     return settle(located, LOCAL_ROW_LIMIT)
 
 
-def _refine_pooled(values: DataFrame, active_rows: list, active: DataFrame, buckets: int) -> DataFrame:
-    """A refinement pass without group keys and with a known, small state.
+# Most search ranges a refinement pass picks by literal CASE instead of a join
+# (each row tests the ranges in turn; beyond this a hash join is cheaper).
+LITERAL_RANGE_LIMIT = 64
 
-    The active ranges are pairwise disjoint, so each value belongs to at most
-    one; the range is picked by a CASE over literal bounds, with no join.
+
+def _refine_literal(
+    values: DataFrame, active_rows: list, active: DataFrame, keys: Sequence[str], buckets: int
+) -> DataFrame:
+    """A refinement pass for a known, small state, with no join.
+
+    The active ranges of a group are pairwise disjoint (each is one bucket of
+    the same histogram), so each value belongs to at most one; the range is
+    picked by a CASE over literal group keys and bounds.
     """
-    ranges = sorted({(r["lo"], r["hi"]) for r in active_rows})
+    ranges = sorted({(tuple(r[k] for k in keys), r["lo"], r["hi"]) for r in active_rows}, key=repr)
     v = F.col("_v")
-    rid = F.coalesce(*[F.when(v.between(F.lit(lo), F.lit(hi)), F.lit(i)) for i, (lo, hi) in enumerate(ranges)])
+    types = {k: values.schema[k].dataType for k in keys}
+
+    def in_range(key_values, lo, hi):
+        cond = v.between(F.lit(lo), F.lit(hi))
+        for k, kv in zip(keys, key_values):
+            cond = cond & F.col(f"`{k}`").eqNullSafe(F.lit(kv).cast(types[k]))
+        return cond
+
+    rid = F.coalesce(*[F.when(in_range(kv, lo, hi), F.lit(i)) for i, (kv, lo, hi) in enumerate(ranges)])
     tagged = values.select(v, rid.alias("_rid")).where(F.col("_rid").isNotNull())
-    lo = F.coalesce(*[F.when(F.col("_rid") == i, F.lit(a)) for i, (a, _) in enumerate(ranges)])
-    hi = F.coalesce(*[F.when(F.col("_rid") == i, F.lit(b)) for i, (_, b) in enumerate(ranges)])
+
+    def pick(fn, dtype=None):
+        picked = F.coalesce(*[F.when(F.col("_rid") == i, F.lit(fn(r))) for i, r in enumerate(ranges)])
+        return picked.cast(dtype) if dtype is not None else picked
+
+    lo, hi = pick(lambda r: r[1]), pick(lambda r: r[2])
     position = F.when(v >= hi, F.lit(float(buckets - 1))).when(v <= lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo) * buckets)
     hist = tagged.groupBy("_rid", _bucket(position, buckets).alias("bucket")).agg(
         F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
     )
-    hist = hist.select(lo.alias("lo"), hi.alias("hi"), "bucket", "cnt", "bmin", "bmax")
-    hist = _cumulate(hist, ["lo", "hi"])
-    return _locate(active, hist, [], ["lo", "hi"], broadcast=True)
+    key_cols = [pick(lambda r, i=i: r[0][i], types[k]).alias(k) for i, k in enumerate(keys)]
+    hist = hist.select(*key_cols, lo.alias("lo"), hi.alias("hi"), "bucket", "cnt", "bmin", "bmax")
+    range_keys = list(keys) + ["lo", "hi"]
+    return _locate(active, _cumulate(hist, range_keys), keys, range_keys, broadcast=True)
 
 
 def exact_quantiles(
@@ -228,8 +249,9 @@ def exact_quantiles(
         if n_active == 0:
             break
         active = state.where(~F.col("resolved"))
-        if not keys and rows is not None:
-            located = _refine_pooled(values, [r for r in rows if not r["resolved"]], active, buckets)
+        open_rows = [r for r in rows if not r["resolved"]] if rows is not None else None
+        if open_rows is not None and len({(tuple(r[k] for k in keys), r["lo"]) for r in open_rows}) <= LITERAL_RANGE_LIMIT:
+            located = _refine_literal(values, open_rows, active, keys, buckets)
         else:
             located = _refine(values, active, keys, buckets, n_active)
         state, rows = _settle(state.where(F.col("resolved")).unionByName(located))
