@@ -125,3 +125,20 @@ def test_nearest_interpolation(spark):
     row = exact_quantiles(df, "v", [0.25, 0.5], interpolation="nearest").collect()[0]
     # Ranks 1.75 and 2.5 round to 2 and 3.
     assert (row["q0"], row["q1"]) == (20.0, 30.0)
+
+
+def test_join_and_checkpoint_paths_agree(spark, monkeypatch):
+    import tailpipe.operators.quantiles as quantiles_module
+
+    rng = np.random.default_rng(17)
+    rows = [(k, float(v)) for k in ("a", "b", None) for v in rng.lognormal(0, 2, 700)] + [("a", 0.0)] * 200
+    df = spark.createDataFrame(rows, "k string, v double")
+    literal = {r["k"]: r for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["k"]).collect()}
+    monkeypatch.setattr(quantiles_module, "LITERAL_RANGE_LIMIT", 0)
+    monkeypatch.setattr(quantiles_module, "LOCAL_ROW_LIMIT", 0)
+    joined = {r["k"]: r for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["k"]).collect()}
+    assert joined.keys() == literal.keys()
+    for k in literal:
+        vals = [v for kk, v in rows if kk == k]
+        for name, p in (("q0", 0.01), ("q1", 0.5), ("q2", 0.99)):
+            assert joined[k][name] == literal[k][name] == pytest.approx(brute_quantile(vals, p), rel=1e-12)
