@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -134,6 +135,13 @@ def test_join_and_checkpoint_paths_agree(spark, monkeypatch):
     rows = [(k, float(v)) for k in ("a", "b", None) for v in rng.lognormal(0, 2, 700)] + [("a", 0.0)] * 200
     df = spark.createDataFrame(rows, "k string, v double")
     literal = {r["k"]: r for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["k"]).collect()}
+    # The literal pass handles grouped states too, when asked to directly.
+    open_rows = [r for r in quantiles_module._first_pass(
+        df.select("k", F.col("v").alias("_v")), ["k"], [0.5], 64).collect() if not r["resolved"]]
+    if open_rows:
+        active = spark.createDataFrame(open_rows)
+        direct = quantiles_module._refine_literal(df.select("k", F.col("v").alias("_v")), open_rows, active, ["k"], 64)
+        assert direct.count() == len(open_rows)
     monkeypatch.setattr(quantiles_module, "LITERAL_RANGE_LIMIT", 0)
     monkeypatch.setattr(quantiles_module, "LOCAL_ROW_LIMIT", 0)
     joined = {r["k"]: r for r in exact_quantiles(df, "v", [0.01, 0.5, 0.99], ["k"]).collect()}
