@@ -87,3 +87,19 @@ def test_sql_view_and_distinct(spark):
     assert [r[0] for r in distinct_keys(facts, "pollutant").collect()] == [None, "NOX", "nox"]
     got = query_facts(facts, "SELECT count(*) AS n FROM emissions_data WHERE pollutant = 'nox'").collect()
     assert got[0]["n"] == 2
+
+
+def test_full_analysis_with_sketch_bounds(spark, data_root, scratch):
+    import os
+
+    from tailpipe.plans.analysis import full_analysis
+
+    wide = spark.read.parquet(os.path.join(data_root, "sf0.001", "link_emissions.parquet"))
+    exact = full_analysis(wide, os.path.join(scratch, "exact"))
+    approx = full_analysis(wide, os.path.join(scratch, "approx"), method="approx", relative_error=1e-4)
+    stages = {r.stage: r.rows for r in approx.stage_counts.collect()}
+    exact_stages = {r.stage: r.rows for r in exact.stage_counts.collect()}
+    assert stages["loaded"] == exact_stages["loaded"] and stages["non_missing"] == exact_stages["non_missing"]
+    # Sketch bounds are values within 1e-4 n ranks of the exact ones: the kept counts stay close.
+    assert abs(stages["trimmed"] - exact_stages["trimmed"]) <= 2e-4 * stages["non_missing"] + 2
+    assert set(os.listdir(os.path.join(scratch, "approx"))) >= {"temporal_analysis.csv", "top_contributors_analysis.parquet"}
