@@ -353,3 +353,9 @@ SELECT * FROM (
 ) WHERE position <= 5
 ORDER BY analysis, position
 """
+
+POLLUTANT_UNITS_CHECK_SQL = """
+SELECT pollutant, emissions_units, count(*) AS rows
+FROM link_emissions GROUP BY pollutant, emissions_units
+ORDER BY pollutant NULLS FIRST, rows DESC, emissions_units NULLS FIRST
+"""

@@ -519,3 +519,15 @@ def workbook_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     stream = file_table_stream(spark, data_dir, WORKBOOKS, schema)
     start_ingest(stream, out_dir, f"{out_dir}/_checkpoint", sheet=None, available_now=True).awaitTermination()
     return read_ingested(spark, out_dir)
+
+
+def pollutant_units_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit labels per pollutant with their row counts, before sums mix them.
+
+    Summaries add emissions across rows, so every pollutant should carry one
+    unit; a second label (a variant spelling or a note) shows up here as an
+    extra row. One partial aggregation over the link rows.
+    """
+    links = _links(spark, data_dir).select("pollutant", "emissions_units")
+    counts = links.groupBy("pollutant", "emissions_units").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.orderBy(F.col("pollutant").asc_nulls_first(), F.col("rows").desc(), F.col("emissions_units").asc_nulls_first())

@@ -51,6 +51,7 @@ CASES = [
     (jobs.temporal_summary_per_pollutant_trim, sql.TEMPORAL_SUMMARY_PER_POLLUTANT_TRIM_SQL),
     (jobs.temporal_summary_untrimmed, sql.TEMPORAL_SUMMARY_UNTRIMMED_SQL),
     (jobs.vehicle_summary_including_total, sql.VEHICLE_SUMMARY_INCLUDING_TOTAL_SQL),
+    (jobs.pollutant_units_check, sql.POLLUTANT_UNITS_CHECK_SQL),
 ]
 
 # Fewer cases on the odd copy (nulls, repeated rows and keys), where the
@@ -68,6 +69,7 @@ ODD_CASES = {
     "long_table_full_analysis",
     "pivot_vehicle_pollutant",
     "stage_counts",
+    "pollutant_units_check",
 }
 
 
