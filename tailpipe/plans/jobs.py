@@ -35,6 +35,7 @@ from tailpipe.plans.analysis import (
 )
 from tailpipe.plans.materialize import run_output_dir
 from tailpipe.sources import sinks
+from tailpipe.sources.schema import DECLARED_YEARS
 from tailpipe.sources.schema import conform_wide as conform
 from tailpipe.sources.tables import read_table
 
@@ -47,8 +48,8 @@ WORKBOOKS = "emission_workbooks"
 # Pollutant columns of the pollutant cross-tabs, matched exactly.
 POLLUTANT_COLUMNS = ("co2", "nox", "pm10", "pm25")
 
-# Years of the inventory: the base year and two projections.
-YEAR_COLUMNS = (2019, 2025, 2030)
+# Year columns of the vehicle-by-year cross-tab: the inventory's years.
+YEAR_COLUMNS = DECLARED_YEARS
 
 # Default statement of ``facts_sql``: the yearly statistics per pollutant.
 FACTS_SQL = """
