@@ -70,3 +70,13 @@ def test_conform_wide_binds_by_name(spark):
     assert conform_wide(df).columns == cols
     with pytest.raises(ValueError, match="Road_Taxi_2019"):
         conform_wide(df.drop("Road_Taxi_2019"))
+
+
+def test_to_long_include_with_hyphenated_names(spark):
+    df = spark.createDataFrame(
+        [("t", "nox", "u", 1.0, 2.0, 3.0)],
+        "TOID string, pollutant string, emissions_units string, "
+        "`Road_Car-Diesel_2019` double, `Road_LGV-Petrol_2019` double, `Road_Total_2019` double",
+    )
+    got = [(r.vehicle_type, r.emissions) for r in to_long(df, include=("Car-Diesel", "Total")).collect()]
+    assert got == [("Car-Diesel", 1.0), ("Total", 3.0)]
