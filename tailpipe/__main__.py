@@ -31,6 +31,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="tailpipe", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
