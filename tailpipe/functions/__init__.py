@@ -5,6 +5,7 @@ from tailpipe.functions.columns import (
     null_safe_join_condition,
     parse_int_text,
     round_half_up,
+    split_measure_name,
     vehicle_from_name,
     year_from_name,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "null_safe_join_condition",
     "parse_int_text",
     "round_half_up",
+    "split_measure_name",
     "vehicle_from_name",
     "year_from_name",
 ]
