@@ -66,7 +66,12 @@ def _bucket(position: Column, buckets: int) -> Column:
 
 
 def _cumulate(hist: DataFrame, range_keys: Sequence[str]) -> DataFrame:
-    """Add counts before and through each bucket, per search range."""
+    """Add counts before and through each bucket, per search range.
+
+    Runs over histogram rows, not facts: each window partition holds at most
+    ``buckets`` rows (one range's non-empty buckets), also for pooled
+    quantiles, whose single range makes the window unpartitioned.
+    """
     w = Window.partitionBy(*range_keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return hist.withColumn("cum", F.sum("cnt").over(w)).withColumn("cum_before", F.col("cum") - F.col("cnt"))
 
