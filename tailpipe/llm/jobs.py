@@ -13,11 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailpipe.llm.fingerprints import compare_with_edits
 from tailpipe.llm.mixing import mix
+from tailpipe.llm.nearest import nearest_neighbours
 from tailpipe.llm.packing import pack
 from tailpipe.llm.token_counts import token_counts
 from tailpipe.llm.tokenizing import Vocabulary
 from tailpipe.llm.toxicity import Lexicon, learn, score
+from tailpipe.llm.training_order import training_shards
+from tailpipe.llm.url_filter import ListedRule, judge_urls
 from tailpipe.plans.materialize import run_output_dir
 from tailpipe.sources.tables import read_table
 
@@ -69,3 +73,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score(documents, learned_lexicon(spark, documents, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def shards_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of 512 tokens, shuffled by key 0 and joined to shards."""
+    return training_shards(
+        read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), run_output_dir(spark, "training-order")
+    )
+
+
+#: Hosts and paths whose pages are taken or left without asking the learned rules.
+PAGE_RULES = (
+    ListedRule("allow", "com"),
+    ListedRule("block", "example.com", "/en/"),
+    ListedRule("allow", "www.example.com", "/en/"),
+    ListedRule("block", "net", "/es/"),
+    ListedRule("block", "net", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each web page, by its address."""
+    return judge_urls(read_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), is_query=F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, with their likeness."""
+    return compare_with_edits(read_table(spark, data_dir, "documents"))
