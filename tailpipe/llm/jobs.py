@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tailpipe.llm.fingerprints import compare_with_edits
 from tailpipe.llm.mixing import mix
 from tailpipe.llm.nearest import nearest_neighbours
+from tailpipe.llm.ngram_join import near_duplicates
 from tailpipe.llm.packing import pack
 from tailpipe.llm.token_counts import token_counts
 from tailpipe.llm.tokenizing import Vocabulary
@@ -26,7 +27,12 @@ from tailpipe.plans.materialize import run_output_dir
 from tailpipe.sources.tables import read_table
 
 
-def _vocabulary(name: str) -> Vocabulary:
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.7
+
+
+def vocabulary(name: str) -> Vocabulary:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
     return Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
@@ -38,7 +44,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | N
     """
     counts = token_counts(
         read_table(spark, data_dir, "documents"),
-        _vocabulary("byte_bpe_50k.json"),
+        vocabulary("byte_bpe_50k.json"),
         cache_dir or run_output_dir(spark, "token-counts"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
@@ -46,7 +52,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | N
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents, packed into sequences of 2,048 tokens."""
-    return pack(read_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"), capacity=2048, end_id=1)
+    return pack(read_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), capacity=2048, end_id=1)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +78,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from a lexicon learned on the labelled ones that are not held out."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score(documents, learned_lexicon(spark, documents, data_dir))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def shards_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of 512 tokens, shuffled by key 0 and joined to shards."""
     return training_shards(
-        read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), run_output_dir(spark, "training-order")
+        read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), run_output_dir(spark, "training-order")
     )
 
 
@@ -105,3 +111,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, with their likeness."""
     return compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sets of four-word n-grams that are at least 85% alike."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)
