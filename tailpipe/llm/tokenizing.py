@@ -27,8 +27,8 @@ from array import array
 from dataclasses import dataclass
 from unicodedata import is_normalized
 
-MAX_REMEMBERED = 400_000
-MAX_WORD_CHARS = 10_000
+MAX_REMEMBERED = 800_000
+MAX_WORD_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -91,38 +91,53 @@ def _word_merger(content: bytes):
         # The end of a word is a byte of its own here, so that it merges with the last letter first.
         pieces = regex.compile(split["pretokenizers"][0]["pattern"]["Regex"])
         ended = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
-        return lambda word: ended.encode_ordinary("".join(p + "\0" for p in pieces.findall(word.lower())))
+
+        def merge(word: str) -> list[int]:
+            word = word.lower()
+            # Letters alone are one piece.
+            found = word + "\0" if word.isalpha() else "".join(p + "\0" for p in pieces.findall(word))
+            return ended.encode_ordinary(found)
+
+        return merge
     return None
 
 
+class _Words(dict):
+    """Ids of words with a space before them, found when first asked for."""
+
+    def __init__(self, merge, whole):
+        self.merge, self.whole = merge, whole
+
+    def __missing__(self, word: str) -> bytes:
+        # Letters to compose, the sigma with two lower cases and the mark of a word's end are the library's business.
+        plain = self.merge is not None and (word.isascii() or is_normalized("NFC", word) and "\u03a3" not in word)
+        ids = array("I", self.merge(word) if plain and "\0" not in word else self.whole(" " + word)).tobytes()
+        if len(word) <= MAX_WORD_CHARS:
+            if len(self) >= MAX_REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes whole texts; make one per task, from a ``Vocabulary``."""
 
     def __init__(self, vocabulary: Vocabulary, remember: bool = True):
-        self._words: dict[str, bytes] = {}
         self._remember = remember and vocabulary.kind == ".json"
-        self._merge = _word_merger(vocabulary.content) if self._remember else None
         if vocabulary.kind == ".json":
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
 
-            self._library = Tokenizer.from_buffer(vocabulary.content)
-            self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
-            self._whole = lambda text: self._library.encode(text, add_special_tokens=False).ids
+            library = Tokenizer.from_buffer(vocabulary.content)
+            self._special = [t.content for t in library.get_added_tokens_decoder().values()]
+            self._whole = lambda text: library.encode(text, add_special_tokens=False).ids
+            self._words = _Words(_word_merger(vocabulary.content) if remember else None, self._whole)
         else:
             from sentencepiece import SentencePieceProcessor
 
-            self._library = SentencePieceProcessor(model_proto=vocabulary.content)
+            library = SentencePieceProcessor(model_proto=vocabulary.content)
             self._special = []
-            self._whole = lambda text: self._library.encode(text, num_threads=1) if text else []
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of each word with a space before it."""
-        for w in words:
-            # Letters to compose, the sigma with two lower cases and the mark of a word's end are the library's business.
-            plain = self._merge is not None and (w.isascii() or is_normalized("NFC", w) and "\u03a3" not in w)
-            found = self._merge(w) if plain and "\0" not in w else self._whole(" " + w)
-            self._words[w] = array("I", found).tobytes()
+            self._whole = lambda text: library.encode(text, num_threads=1) if text else []
 
     def ids(self, text: str | None) -> bytes:
         """Ids of ``text`` as unsigned 32-bit integers, little-endian; nothing for None."""
@@ -132,16 +147,7 @@ class TextEncoder:
             return array("I", self._whole(text)).tobytes()
         first, *words = text.split(" ")
         head = array("I", self._whole(first)).tobytes() if first else b""
-        known = self._words
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(new) > MAX_REMEMBERED // 4 or max(map(len, new)) > MAX_WORD_CHARS:
-                return array("I", self._whole(text)).tobytes()
-            if len(known) + len(new) > MAX_REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            self._learn(new)
-        return head + b"".join(map(known.__getitem__, words))
+        return head + b"".join(map(self._words.__getitem__, words))
 
     def count(self, text: str | None) -> int:
         """Number of ids of ``text``."""
