@@ -22,9 +22,11 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import pandas_udf
 
 from tailpipe.llm.components import components
 from tailpipe.llm.shingles import shingle_set
@@ -37,7 +39,8 @@ FREQUENT = 30
 #: N-grams counted together in a task.
 COUNTED_TOGETHER = 4_000_000
 TILE = 2_000
-SIGNATURE = "array<bigint>"
+#: Bits of the filter that keeps documents without candidates out of the verification, 2 MB at most.
+FILTER_BITS = 1 << 24
 
 
 def _count_frequent(words: int):
@@ -87,12 +90,15 @@ def _describe(words: int, percent: int, frequent: np.ndarray):
                     rare = np.concatenate([tokens[~last], tokens[last]])
                 bits = np.bincount((tokens & np.uint64(511)).astype(np.int64), minlength=512) & 1
                 signature = np.packbits(bits.astype(np.uint8)).view(np.int64)
-                digest = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
-                rows.append((doc, n, digest, rare[:length].view(np.int64), signature))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                prefix = rare[:length]
+                same = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
+                start = hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest()
+                rows.append((doc, n, same, start, prefix.view(np.int64), signature))
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.record_batch(
-                [pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc", "n", "same", "prefix", "signature"]
+                [pa.array(list(c), k) for c, k in zip(columns, kinds)],
+                ["doc", "n", "same", "start", "prefix", "signature"],
             )
 
     return run
@@ -156,7 +162,8 @@ def _pairs(percent: int):
                 table, held = held, None
             if table is not None and len(table):
                 block = np.stack([table[c].to_numpy() for c in ("token", "low", "high")], axis=1)
-                signature = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+                # Unsigned, because the bits of negative numbers are counted after dropping the sign.
+                signature = table["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
                 pairs.append(
                     compare(
                         block, table["tile"].to_numpy(), block[:, 1] != block[:, 2], table["n"].to_numpy(),
@@ -208,6 +215,22 @@ def _apart(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
 
 
+def _may_be_in(ids: DataFrame):
+    """A test that holds for every id in ``ids`` and for few others while they are few; of fixed size."""
+    place = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+    taken = ids.select(place.alias("place")).distinct().toArrow()["place"].to_numpy()
+    bits = np.zeros(FILTER_BITS, bool)
+    bits[taken] = True
+    packed = np.packbits(bits)
+
+    @pandas_udf("boolean")
+    def test(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
+
+    return lambda doc: test(F.pmod(F.xxhash64(doc), F.lit(FILTER_BITS)))
+
+
 def _tiled(entries: DataFrame) -> DataFrame:
     """Give each entry the pairs of tiles in which its block compares it."""
     large = entries.filter(F.col("tile") > 0).groupBy(F.col("token").alias("of")).agg(F.max("tile").alias("last"))
@@ -222,24 +245,33 @@ def _tiled(entries: DataFrame) -> DataFrame:
 
 def similar_pairs(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between documents with different sets: ``a`` < ``b``, one document for each distinct set."""
-    classes = materialize(
+    classes = (
         sets.filter(F.col("n") > 0)
         .groupBy("same")
-        .agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("signature").alias("signature"))
+        .agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n", "start", "prefix", "signature")))
         .drop("same")
     )
-    lead = classes.groupBy(F.col("n").alias("size"), F.col("prefix").alias("start")).agg(
-        F.min(F.struct("doc", "signature")).alias("lead"), F.count(F.lit(1)).alias("sets")
+    lead = sets.filter(F.col("n") > 0).groupBy(F.col("start").alias("of")).agg(
+        F.min("doc").alias("id"), F.count_distinct("same").alias("sets")
+    )
+    # Only the first document of a group keeps its prefix.
+    members = materialize(
+        classes.join(lead, F.col("start") == F.col("of")).select(
+            "id", "doc", "n", "signature", "sets", F.when(F.col("id") == F.col("doc"), F.col("prefix")).alias("prefix")
+        )
     )
-    # Prefixes of groups are long; the others in a group find it by its key.
-    members = classes.join(lead, (F.col("n") == F.col("size")) & (F.col("prefix") == F.col("start"))).select(
-        F.col("lead.doc").alias("id"), "doc", "n", "signature", "sets", F.col("lead.signature").alias("leading"),
+    first = members.filter(F.col("id") == F.col("doc"))
+    leading = first.select(F.col("id").alias("of"), F.col("signature").alias("leading"))
+    spread = (
+        members.filter("sets > 1")
+        .join(leading, F.col("id") == F.col("of"))
+        .groupBy("of")
+        .agg(F.max(_apart(F.col("signature"), F.col("leading"))).alias("slack"))
     )
-    members = materialize(members)
-    groups = members.groupBy("id").agg(
-        F.first("n").alias("n"), F.first("leading").alias("signature"), F.max(_apart(F.col("signature"), F.col("leading"))).alias("slack")
+    groups = first.join(spread, F.col("id") == F.col("of"), "left").select(
+        "id", "n", "signature", F.coalesce("slack", F.lit(0)).alias("slack")
     )
-    entries = lead.select(F.explode("start").alias("token"), F.col("lead.doc").alias("id"))
+    entries = first.select(F.explode("prefix").alias("token"), "id")
     shared = entries.repartition("token").sortWithinPartitions("token").mapInArrow(_shared, "token bigint, id bigint, tile bigint")
     shared = materialize(shared)
     between = _tiled(shared).join(groups, "id")
@@ -263,8 +295,7 @@ def similar_pairs(texts: DataFrame, sets: DataFrame, words: int, percent: int) -
     expanded = compared(between).join(left, "a").join(right, "b").filter(possible)
     pairs = expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).unionByName(compared(within))
     pairs = materialize(pairs.filter("a != b").distinct())
-    asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    used = texts.join(asked, "doc", "left_semi")
+    used = texts.filter(_may_be_in(pairs.select(F.explode(F.array("a", "b")).alias("doc")))(F.col("doc")))
     with_texts = pairs.join(used.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").join(
         used.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a"
     )
@@ -296,7 +327,7 @@ def near_duplicates(
     sets = materialize(
         texts.mapInArrow(
             _describe(words, percent, frequent),
-            f"doc bigint, n bigint, same binary, prefix array<bigint>, signature {SIGNATURE}",
+            "doc bigint, n bigint, same binary, start binary, prefix array<bigint>, signature array<bigint>",
         )
     )
     reached = components(similar_pairs(texts, sets, words, percent))
