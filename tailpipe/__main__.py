@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from tailpipe.plans import jobs
+from tailpipe.sources.sinks import CSV_OPTIONS
 
 
 def available_jobs() -> dict:
@@ -46,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.data_dir:
         parser.error(f"give a job ({', '.join(sorted(known))}) and a data folder")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tailpipe").setLevel(logging.INFO)
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tailpipe {args.job}").getOrCreate()
@@ -56,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     elif not args.out:
         parser.error("--out is needed to write a result")
     elif fmt == "csv":
-        result.write.mode("errorifexists").option("header", True).csv(args.out)
+        result.write.mode("errorifexists").options(**CSV_OPTIONS).csv(args.out)
     else:
         result.write.mode("errorifexists").parquet(args.out)
     return 0

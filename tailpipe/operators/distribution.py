@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tailpipe.functions.columns import is_missing
 from tailpipe.operators.quantiles import BROADCAST_ROW_LIMIT, quantiles
 from tailpipe.plans.materialize import settle
-from tailpipe.sources.tables import spread
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -213,9 +212,7 @@ def density_grid(
     if points < 2:
         raise ValueError("need at least two grid points")
     params, rows = settle(density_parameters(facts, by, value, points, cut))
-    # Each fact is evaluated ``points`` times: spread the narrow projection
-    # over all cores when the input arrives in few partitions.
-    narrow = spread(facts.select(*by, value).where(~is_missing(value)))
+    narrow = facts.select(*by, value).where(~is_missing(value))
     joined = _join_group_table(narrow, params, by, None if rows is None else len(rows))
     v = F.col(f"f.`{value}`")
     i = _grid_indices(v, F.col("g.a"), F.col("g.b"), F.col("g.h"), points).alias("i")

@@ -84,7 +84,7 @@ def to_long(
     for c in measure_columns(df, prefix):
         decoded = split_measure_name(c, prefix)
         if decoded is None:
-            continue
+            raise ValueError(f"measure column {c!r} does not name a vehicle type and a four-digit year")
         vehicle, year = decoded
         if vehicle in exclude or (include is not None and vehicle not in include):
             continue

@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailpipe.operators import compare, distribution, summary
+from tailpipe.operators import compare, distribution, links, summary
 from tailpipe.operators.clean import drop_missing as drop_missing_rows
 from tailpipe.operators.clean import quantile_bounds as bounds_of
 from tailpipe.operators.clean import trim_outliers as trim_rows
@@ -51,15 +51,15 @@ POLLUTANT_COLUMNS = ("co2", "nox", "pm10", "pm25")
 # Year columns of the vehicle-by-year cross-tab: the inventory's years.
 YEAR_COLUMNS = DECLARED_YEARS
 
-# Default statement of ``facts_sql``: the yearly statistics per pollutant.
+# Default statement of ``facts_sql``: facts and zeros per pollutant, and the vehicle type of the largest.
 FACTS_SQL = """
-SELECT year, pollutant,
-       ROUND(SUM(emissions), 2) AS sum,
-       ROUND(AVG(emissions), 2) AS mean,
-       ROUND(STDDEV(emissions), 2) AS std
+SELECT pollutant,
+       count(*) AS facts,
+       count_if(emissions = 0) AS zero_facts,
+       max_by(vehicle_type, emissions) AS largest_fact_of
 FROM emissions_data
-GROUP BY year, pollutant
-ORDER BY year, pollutant
+GROUP BY pollutant
+ORDER BY facts DESC, pollutant
 """
 
 FACT_OUTPUT = ("TOID", "pollutant", "emissions_units", "year", "vehicle_type", "emissions")
@@ -140,17 +140,16 @@ def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-missing facts trimmed to the exact pooled 1st..99th percentiles.
 
     Reports the rows loaded (wide rows times measures, from the Parquet row
-    count) and left after dropping missing values (known from the bound
-    passes); the rows kept are observed as metric ``cleaning.trimmed`` while
-    the result is computed, at no extra pass.
+    count), left after dropping missing values (known from the bound passes)
+    and kept by the trim.
     """
-    links = _links(spark, data_dir)
-    cleaning = clean_wide(links)
-    measures = len([c for c in links.columns if c.startswith("Road_") and not c.startswith("Road_Total_")])
-    log.info("stage loaded: %d rows", links.count() * measures)
+    wide = _links(spark, data_dir)
+    cleaning = clean_wide(wide)
+    measures = len([c for c in wide.columns if c.startswith("Road_") and not c.startswith("Road_Total_")])
+    log.info("stage loaded: %d rows", wide.count() * measures)
     log.info("stage non_missing: %d rows", cleaning.non_missing_count())
-    clean, _ = cleaning.observed_clean()
-    return clean.select(*FACT_OUTPUT)
+    log.info("stage trimmed: %d rows", cleaning.clean.count())
+    return cleaning.clean.select(*FACT_OUTPUT)
 
 
 def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,6 +454,25 @@ def chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.createDataFrame(counts, "chart int, name string, rows bigint").orderBy("chart")
 
 
+# Questions about single links, projections and the source's own totals
+
+
+def link_hotspots(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The road links that emit most, per pollutant and year; see ``operators.links``."""
+    return links.link_hotspots(_links(spark, data_dir), top)
+
+
+def projected_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each vehicle type's emissions from the base year to each projection, over the same links."""
+    bounds = quantile_bounds(spark, data_dir).first()
+    return links.projected_change(_links(spark, data_dir), *bounds)
+
+
+def total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the source's ``Total`` is the sum of the vehicle types, per pollutant and year."""
+    return links.total_reconciliation(_links(spark, data_dir))
+
+
 # Spreadsheet deliveries
 
 

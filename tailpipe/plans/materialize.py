@@ -2,35 +2,36 @@
 
 Iterative jobs checkpoint their small state to the cluster's shared checkpoint
 folder (``spark.checkpoint.dir``), which survives the loss of any executor and
-keeps query plans short. Without a checkpoint folder the state is cached
-instead, which Spark recomputes from lineage if an executor is lost.
+keeps query plans short. Sessions on one machine get a temporary folder when
+none is set; on a cluster the folder must be named.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import tempfile
 
+from pyspark.sql import DataFrame, SparkSession
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The session's checkpoint folder, or None when it is not configured."""
-    spark = df.sparkSession
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set from ``spark.checkpoint.dir``, or to a new one in local mode."""
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="run-")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return it with its lineage cut."""
-    if checkpoint_dir(df) is not None:
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def run_output_dir(spark, name: str) -> str:
@@ -41,9 +42,7 @@ def run_output_dir(spark, name: str) -> str:
     """
     import uuid
 
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tailpipe-output/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -59,7 +58,11 @@ def settle(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> tuple[DataFrame, list
     job; larger ones are checkpointed to the shared checkpoint folder. Returns
     the table and its rows when local (None otherwise).
     """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return df.sparkSession.createDataFrame(rows, schema=df.schema), rows
-    return materialize(df), None
+    kept = df.persist()
+    try:
+        rows = kept.limit(limit + 1).collect()
+        if len(rows) <= limit:
+            return df.sparkSession.createDataFrame(rows, schema=df.schema), rows
+        return materialize(kept), None
+    finally:
+        kept.unpersist()

@@ -10,19 +10,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; columns are pruned by later selects."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores when it arrives in fewer partitions.
-
-    A table stored as one Parquet row group is scanned by one task, and every
-    operator fused with the scan (unpivot, partial aggregation, kernel sums)
-    would run in that task too. When the input has fewer partitions than the
-    session's default parallelism it is round-robin repartitioned to that
-    parallelism; inputs of a real cluster arrive in far more splits than
-    cores and pass through untouched.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -1,16 +1,7 @@
-"""Small pieces the jobs rely on: spreading, output folders, ordering, settling."""
+"""Small pieces the jobs rely on: output folders, ordering, settling."""
 
 from tailpipe.operators.summary import order_summary
 from tailpipe.plans.materialize import run_output_dir, settle
-from tailpipe.sources.tables import spread
-
-
-def test_spread_only_when_partitions_are_few(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    assert spread(few).rdd.getNumPartitions() == parallelism
-    many = spark.range(100).repartition(parallelism * 2)
-    assert spread(many) is many
 
 
 def test_default_outputs_live_under_the_checkpoint_folder(spark):
