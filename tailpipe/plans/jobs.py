@@ -465,7 +465,7 @@ def link_hotspots(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame
 def projected_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each vehicle type's emissions from the base year to each projection, over the same links."""
     bounds = quantile_bounds(spark, data_dir).first()
-    return links.projected_change(_links(spark, data_dir), *bounds)
+    return links.projected_change(_links(spark, data_dir), bounds.lower, bounds.upper)
 
 
 def total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

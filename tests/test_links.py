@@ -36,7 +36,7 @@ def test_projected_change(wide):
     assert found[("Car-Diesel", "nox", 2025)] == (1, 1.0, 2.0, 100.0)
     assert found[("Taxi", " NOX", 2025)][:3] == (1, 3.0, 1.0)
     assert found[("Taxi", None, 2025)] == (1, 0.0, 1.0, None)
-    assert ("Taxi", "nox", 2025) not in found or found[("Taxi", "nox", 2025)] == (1, 9.0, 9.0, 0.0)
+    assert found[("Taxi", "nox", 2025)] == (1, 9.0, 9.0, 0.0)
 
 
 def test_total_reconciliation(wide):
