@@ -9,7 +9,11 @@ the threshold. The join is a grouped prefix join (Bouros et al., 2012):
    edits of a text are a single entry from here on.
 3. Groups that share an n-gram of their prefixes are compared by size and by a
    512-bit signature, which bounds from below how many n-grams two sets differ in.
-4. Pairs that remain are expanded to their members and verified on whole texts.
+4. Pairs that remain are expanded to their members and compared by signatures as
+   long as their sets.
+5. Whole texts decide: first those of one pair for each document, then those of
+   the pairs whose documents are not yet connected. So a group of many near
+   copies costs one comparison a document, not one a pair, and no connection is lost.
 
 The order only decides speed: any order that all sets share gives the same
 links. N-grams count as frequent if tasks meet them often; a bounded list of the
@@ -68,8 +72,26 @@ def _count_frequent(words: int):
     return run
 
 
+def _folded(signature: np.ndarray, length: int) -> np.ndarray:
+    """A signature's bytes folded to ``length``, as if it had been made with so many."""
+    while len(signature) > length:
+        half = len(signature) // 2
+        signature = signature[:half] ^ signature[half:]
+    return signature
+
+
+def _signature(tokens: np.ndarray) -> np.ndarray:
+    """For each of at least as many places as tokens, whether an odd number of tokens fall there.
+
+    Two sets differ in at least as many tokens as their signatures differ in bits.
+    """
+    places = 1 << max(9, (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
 def _describe(words: int, percent: int, frequent: np.ndarray):
-    """Size, digest, prefix and signature of each document's set."""
+    """Size, digest, prefix and signatures of each document's set."""
 
     def is_frequent(tokens: np.ndarray) -> np.ndarray:
         if not len(frequent):
@@ -88,17 +110,17 @@ def _describe(words: int, percent: int, frequent: np.ndarray):
                 if len(rare) < length:
                     last = is_frequent(tokens)
                     rare = np.concatenate([tokens[~last], tokens[last]])
-                bits = np.bincount((tokens & np.uint64(511)).astype(np.int64), minlength=512) & 1
-                signature = np.packbits(bits.astype(np.uint8)).view(np.int64)
+                detail = _signature(tokens)
+                signature = _folded(detail, 64).view(np.int64)
                 prefix = rare[:length]
                 same = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
                 start = hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest()
-                rows.append((doc, n, same, start, prefix.view(np.int64), signature))
-            columns = list(zip(*rows)) or [[]] * 6
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                rows.append((doc, n, same, start, prefix.view(np.int64), signature, detail.tobytes()))
+            columns = list(zip(*rows)) or [[]] * 7
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             yield pa.record_batch(
                 [pa.array(list(c), k) for c, k in zip(columns, kinds)],
-                ["doc", "n", "same", "start", "prefix", "signature"],
+                ["doc", "n", "same", "start", "prefix", "signature", "detail"],
             )
 
     return run
@@ -184,6 +206,24 @@ def _with_end(batches):
     yield None
 
 
+def _not_far(percent: int):
+    """Pairs whose long signatures allow them to be similar."""
+
+    def run(batches):
+        for batch in batches:
+            near = []
+            for x, y in zip(batch.column("detail_a"), batch.column("detail_b")):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                length = min(len(x), len(y))
+                differ = _folded(x, length) ^ _folded(y, length)
+                near.append(int(np.bitwise_count(differ.view(np.uint64)).sum(dtype=np.int64)))
+            both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            keep = pa.array(np.array(near, np.int64) * (100 + percent) <= (100 - percent) * both)
+            yield pa.record_batch([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+
+    return run
+
+
 def _verify(words: int, percent: int):
     def run(batches):
         known: dict[int, np.ndarray] = {}
@@ -243,22 +283,13 @@ def _tiled(entries: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between documents with different sets: ``a`` < ``b``, one document for each distinct set."""
-    classes = (
-        sets.filter(F.col("n") > 0)
-        .groupBy("same")
-        .agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n", "start", "prefix", "signature")))
-        .drop("same")
-    )
-    lead = sets.filter(F.col("n") > 0).groupBy(F.col("start").alias("of")).agg(
-        F.min("doc").alias("id"), F.count_distinct("same").alias("sets")
-    )
-    # Only the first document of a group keeps its prefix.
+def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents that may be similar, one document for each distinct set."""
+    sets = sets.filter(F.col("n") > 0)
+    classes = sets.groupBy("same").agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n", "start", "signature")))
+    lead = sets.groupBy(F.col("start").alias("of")).agg(F.min("doc").alias("id"), F.count_distinct("same").alias("sets"))
     members = materialize(
-        classes.join(lead, F.col("start") == F.col("of")).select(
-            "id", "doc", "n", "signature", "sets", F.when(F.col("id") == F.col("doc"), F.col("prefix")).alias("prefix")
-        )
+        classes.join(lead, F.col("start") == F.col("of")).select("id", "doc", "n", "signature", "sets")
     )
     first = members.filter(F.col("id") == F.col("doc"))
     leading = first.select(F.col("id").alias("of"), F.col("signature").alias("leading"))
@@ -271,7 +302,9 @@ def similar_pairs(texts: DataFrame, sets: DataFrame, words: int, percent: int) -
     groups = first.join(spread, F.col("id") == F.col("of"), "left").select(
         "id", "n", "signature", F.coalesce("slack", F.lit(0)).alias("slack")
     )
-    entries = first.select(F.explode("prefix").alias("token"), "id")
+    # Prefixes are most of the data, so they move on their own: once to their group, once to their n-grams.
+    prefixes = sets.groupBy("start").agg(F.min("doc").alias("id"), F.first("prefix").alias("prefix"))
+    entries = prefixes.select(F.explode("prefix").alias("token"), "id")
     shared = entries.repartition("token").sortWithinPartitions("token").mapInArrow(_shared, "token bigint, id bigint, tile bigint")
     shared = materialize(shared)
     between = _tiled(shared).join(groups, "id")
@@ -295,11 +328,34 @@ def similar_pairs(texts: DataFrame, sets: DataFrame, words: int, percent: int) -
     expanded = compared(between).join(left, "a").join(right, "b").filter(possible)
     pairs = expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).unionByName(compared(within))
     pairs = materialize(pairs.filter("a != b").distinct())
-    used = texts.filter(_may_be_in(pairs.select(F.explode(F.array("a", "b")).alias("doc")))(F.col("doc")))
-    with_texts = pairs.join(used.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").join(
-        used.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a"
-    )
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_verify(words, percent), "a bigint, b bigint")
+    near = _with_both(pairs, sets.select("doc", "n", "detail")).mapInArrow(_not_far(percent), "a bigint, b bigint")
+    return materialize(near.distinct())
+
+
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs with the columns of both documents, named ``..._a`` and ``..._b``."""
+    used = rows.filter(_may_be_in(pairs.select(F.explode(F.array("a", "b")).alias("doc")))(F.col("doc")))
+    for side in ("b", "a"):
+        columns = [F.col(c).alias(side if c == "doc" else f"{c}_{side}") for c in rows.columns]
+        pairs = pairs.join(used.select(*columns), side)
+    return pairs
+
+
+def linked_components(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components (``node``, ``component``) of the candidate pairs whose whole texts are similar."""
+
+    def links(some: DataFrame) -> DataFrame:
+        with_texts = _with_both(some, texts).select("a", "b", "text_a", "text_b")
+        return materialize(with_texts.mapInArrow(_verify(words, percent), "a bigint, b bigint"))
+
+    found = links(pairs.groupBy("b").agg(F.min("a").alias("a")))
+    reached = components(found)
+    apart = pairs
+    for side in ("a", "b"):
+        reach = reached.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+        apart = apart.join(reach, side, "left")
+    apart = materialize(apart.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    return components(found.unionByName(links(apart)))
 
 
 def near_duplicates(
@@ -327,10 +383,10 @@ def near_duplicates(
     sets = materialize(
         texts.mapInArrow(
             _describe(words, percent, frequent),
-            "doc bigint, n bigint, same binary, start binary, prefix array<bigint>, signature array<bigint>",
+            "doc bigint, n bigint, same binary, start binary, prefix array<bigint>, signature array<bigint>, detail binary",
         )
     )
-    reached = components(similar_pairs(texts, sets, words, percent))
+    reached = linked_components(texts, candidate_pairs(sets, percent), words, percent)
     classes = sets.filter(F.col("n") > 0).groupBy(F.col("same").alias("of")).agg(F.min("doc").alias("first"))
     classes = classes.join(reached, F.col("first") == F.col("node"), "left").select(
         "of", F.coalesce("component", "first").alias("component_id")
