@@ -9,11 +9,14 @@ the threshold. The join is a grouped prefix join (Bouros et al., 2012):
    edits of a text are a single entry from here on.
 3. Groups that share an n-gram of their prefixes are compared by size and by a
    512-bit signature, which bounds from below how many n-grams two sets differ in.
-4. Pairs that remain are expanded to their members and compared by signatures as
-   long as their sets.
-5. Whole texts decide: first those of one pair for each document, then those of
-   the pairs whose documents are not yet connected. So a group of many near
-   copies costs one comparison a document, not one a pair, and no connection is lost.
+4. Pairs that remain are expanded to their members, compared by signatures as
+   long as their sets and then by their whole texts.
+
+Steps 3 and 4 run twice. First each document is compared only with the closest
+one before it, which connects nearly all of a group of near copies at the cost of
+one pair a document. The second time all pairs count, but for those whose
+documents are connected by then, so no connection is lost and the number of pairs
+does not grow with the square of a group.
 
 The order only decides speed: any order that all sets share gives the same
 links. N-grams count as frequent if tasks meet them often; a bounded list of the
@@ -150,25 +153,48 @@ def _shared(batches):
         yield from held.append_column("tile", pa.array([at // TILE], pa.int64())).combine_chunks().to_batches()
 
 
-def _pairs(percent: int):
-    """Pairs of entries in one block that sizes and signatures allow to be similar."""
+def _pairs(percent: int, nearest: bool):
+    """Pairs of entries in one block that sizes and signatures allow to be similar.
+
+    Entries whose documents are all in one component already are not compared
+    again. With ``nearest``, each entry gives one pair at most: the closest of
+    those with a smaller id.
+    """
 
-    def compare(block, tile, cross, n, ids, slack, signature) -> np.ndarray:
+    def compare(block, tile, cross, n, ids, slack, least, largest, signature) -> np.ndarray:
         """Rows are sorted by block, then size; each is compared with those after it in its block."""
-        found, left, step = [], np.arange(len(n)), 1
+        found, left, step = [np.empty((3, 0), np.int64)], np.arange(len(n)), 1
+        closest, partner = np.full(len(n), np.iinfo(np.int64).max), np.zeros(len(n), np.int64)
         while left.size:
             left = left[left + step < len(n)]
             other = left + step
             # Sizes rise within a block, so a row that meets too large a set is done.
             going = (block[left] == block[other]).all(axis=1) & (100 * n[left] >= percent * n[other])
             left, other = left[going], other[going]
-            met = ~cross[left] | (tile[left] != tile[other])
+            joined = np.maximum(largest[left], largest[other]) == np.minimum(least[left], least[other])
+            met = (~cross[left] | (tile[left] != tile[other])) & ~joined
             a, b = left[met], other[met]
             apart = np.bitwise_count(signature[a] ^ signature[b]).sum(axis=1, dtype=np.int64) - slack[a] - slack[b]
             near = apart * (100 + percent) <= (100 - percent) * (n[a] + n[b])
-            found.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])], axis=1)[near])
+            a, b, apart = a[near], b[near], 10_000 * apart[near] // (n[a] + n[b])[near]
+            if nearest:
+                for later, earlier in ((a, b), (b, a)):
+                    closer = (ids[later] > ids[earlier]) & (apart < closest[later])
+                    closest[later[closer]], partner[later[closer]] = apart[closer], ids[earlier[closer]]
+            else:
+                found.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), apart]))
             step += 1
-        return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
+        has = closest < np.iinfo(np.int64).max
+        found.append(np.stack([partner[has], ids[has], closest[has]]))
+        return np.concatenate(found, axis=1)
+
+    def distinct(pairs: list[np.ndarray]) -> np.ndarray:
+        """Each pair once, or the closest one of each larger id."""
+        a, b, apart = np.concatenate(pairs, axis=1)
+        order = np.lexsort((a, apart, b) if nearest else (apart, a, b))
+        a, b, apart = a[order], b[order], apart[order]
+        new = b[1:] != b[:-1] if nearest else (b[1:] != b[:-1]) | (a[1:] != a[:-1])
+        return np.stack([a, b, apart])[:, np.concatenate(([True], new))[: len(a)]]
 
     def run(batches):
         held, pairs, many = None, [], 0
@@ -186,16 +212,11 @@ def _pairs(percent: int):
                 block = np.stack([table[c].to_numpy() for c in ("token", "low", "high")], axis=1)
                 # Unsigned, because the bits of negative numbers are counted after dropping the sign.
                 signature = table["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
-                pairs.append(
-                    compare(
-                        block, table["tile"].to_numpy(), block[:, 1] != block[:, 2], table["n"].to_numpy(),
-                        table["id"].to_numpy(), table["slack"].to_numpy(), signature,
-                    )
-                )
-                many += len(pairs[-1])
+                columns = [table[c].to_numpy() for c in ("n", "id", "slack", "least", "largest")]
+                pairs.append(compare(block, table["tile"].to_numpy(), block[:, 1] != block[:, 2], *columns, signature))
+                many += pairs[-1].shape[1]
             if pairs and (many > 1_000_000 or batch is None):
-                unique = np.unique(np.concatenate(pairs), axis=0)
-                yield pa.record_batch([pa.array(unique[:, 0]), pa.array(unique[:, 1])], ["a", "b"])
+                yield pa.record_batch([pa.array(c) for c in distinct(pairs)], ["a", "b", "apart"])
                 pairs, many = [], 0
 
     return run
@@ -283,53 +304,82 @@ def _tiled(entries: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that may be similar, one document for each distinct set."""
+def _grouped(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Group sets by prefix and size.
+
+    Returns the members (one document for each distinct set, with the ``id`` of
+    its group), the blocks of groups that share an n-gram of their prefixes and
+    the blocks of members of one group.
+    """
     sets = sets.filter(F.col("n") > 0)
     classes = sets.groupBy("same").agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n", "start", "signature")))
     lead = sets.groupBy(F.col("start").alias("of")).agg(F.min("doc").alias("id"), F.count_distinct("same").alias("sets"))
     members = materialize(
         classes.join(lead, F.col("start") == F.col("of")).select("id", "doc", "n", "signature", "sets")
     )
-    first = members.filter(F.col("id") == F.col("doc"))
-    leading = first.select(F.col("id").alias("of"), F.col("signature").alias("leading"))
-    spread = (
-        members.filter("sets > 1")
-        .join(leading, F.col("id") == F.col("of"))
-        .groupBy("of")
-        .agg(F.max(_apart(F.col("signature"), F.col("leading"))).alias("slack"))
-    )
-    groups = first.join(spread, F.col("id") == F.col("of"), "left").select(
-        "id", "n", "signature", F.coalesce("slack", F.lit(0)).alias("slack")
-    )
     # Prefixes are most of the data, so they move on their own: once to their group, once to their n-grams.
     prefixes = sets.groupBy("start").agg(F.min("doc").alias("id"), F.first("prefix").alias("prefix"))
     entries = prefixes.select(F.explode("prefix").alias("token"), "id")
     shared = entries.repartition("token").sortWithinPartitions("token").mapInArrow(_shared, "token bigint, id bigint, tile bigint")
-    shared = materialize(shared)
-    between = _tiled(shared).join(groups, "id")
     within = members.filter("sets > 1").select(
-        F.col("id").alias("token"), F.col("doc").alias("id"),
-        F.pmod(F.xxhash64("doc"), F.ceil(F.col("sets") / TILE)).alias("tile"), "n", "signature",
+        F.col("id").alias("token"), F.col("doc").alias("id"), F.pmod(F.xxhash64("doc"), F.ceil(F.col("sets") / TILE)).alias("tile")
     )
-    within = _tiled(within.select("token", "id", "tile")).join(
-        members.select(F.col("doc").alias("id"), "n", "signature", F.lit(0).alias("slack")), "id"
-    )
-    columns = ["token", "low", "high", "n", "id", "tile", F.col("slack").cast("long").alias("slack"), "signature"]
+    return members, _tiled(materialize(shared)), _tiled(within)
+
+
+def _compared(blocks: DataFrame, rows: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
+    """Pairs within ``blocks`` of ``rows`` that may be similar."""
+    order = ["token", "low", "high", "n"]
+    blocks = blocks.join(rows, "id").select(*order, "id", "tile", "slack", "least", "largest", "signature")
+    blocks = blocks.repartition("token", "low", "high").sortWithinPartitions(*order)
+    return blocks.mapInArrow(_pairs(percent, nearest), "a bigint, b bigint, apart bigint")
 
-    def compared(blocks: DataFrame) -> DataFrame:
-        order = ["token", "low", "high", "n"]
-        blocks = blocks.select(*columns).repartition("token", "low", "high").sortWithinPartitions(*order)
-        return blocks.mapInArrow(_pairs(percent), "a bigint, b bigint").distinct()
 
-    left = members.select(F.col("id").alias("a"), F.col("doc").alias("x"), F.col("n").alias("n_x"), F.col("signature").alias("s_x"))
-    right = members.select(F.col("id").alias("b"), F.col("doc").alias("y"), F.col("n").alias("n_y"), F.col("signature").alias("s_y"))
-    possible = _apart(F.col("s_x"), F.col("s_y")) * (100 + percent) <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
-    expanded = compared(between).join(left, "a").join(right, "b").filter(possible)
-    pairs = expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).unionByName(compared(within))
-    pairs = materialize(pairs.filter("a != b").distinct())
-    near = _with_both(pairs, sets.select("doc", "n", "detail")).mapInArrow(_not_far(percent), "a bigint, b bigint")
-    return materialize(near.distinct())
+def _nearest_pairs(members: DataFrame, between: DataFrame, within: DataFrame, percent: int) -> DataFrame:
+    """For each document, the closest one with a smaller id among those that it meets."""
+    doc, none = F.col("doc"), F.lit(0).cast("long")
+    rows = members.select(doc.alias("id"), "n", "signature", none.alias("slack"), doc.alias("least"), doc.alias("largest"))
+    found = _compared(between.unionByName(within), rows, percent, nearest=True)
+    return found.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("first")).select("first.a", "b")
+
+
+def _pairs_apart(members: DataFrame, between: DataFrame, within: DataFrame, reached: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents in different components that may be similar."""
+    members = materialize(
+        members.join(reached, F.col("doc") == F.col("node"), "left").select(
+            "id", "doc", "n", "signature", "sets", F.coalesce("component", "doc").alias("component")
+        )
+    )
+    first = members.filter(F.col("id") == F.col("doc")).select("id", "n", "signature")
+    spread = (
+        members.filter("sets > 1")
+        .join(first.select(F.col("id").alias("of"), F.col("signature").alias("leading")), F.col("id") == F.col("of"))
+        .groupBy("of")
+        .agg(
+            F.max(_apart(F.col("signature"), F.col("leading"))).alias("slack"),
+            F.min("component").alias("least"), F.max("component").alias("largest"),
+        )
+    )
+    alone = members.filter("sets = 1").select(
+        "id", "n", "signature", F.lit(0).cast("long").alias("slack"), F.col("component").alias("least"), F.col("component").alias("largest")
+    )
+    several = first.join(spread, F.col("id") == F.col("of")).select("id", "n", "signature", F.col("slack").cast("long"), "least", "largest")
+    rows = members.select(
+        F.col("doc").alias("id"), "n", "signature", F.lit(0).cast("long").alias("slack"),
+        F.col("component").alias("least"), F.col("component").alias("largest"),
+    )
+    sides = [
+        members.select(
+            F.col("id").alias(of), F.col("doc").alias(name),
+            *(F.col(c).alias(f"{c}_{name}") for c in ("n", "signature", "component")),
+        )
+        for of, name in (("a", "x"), ("b", "y"))
+    ]
+    possible = _apart(F.col("signature_x"), F.col("signature_y")) * (100 + percent) <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
+    groups = _compared(between, alone.unionByName(several), percent).select("a", "b").distinct()
+    expanded = groups.join(sides[0], "a").join(sides[1], "b").filter(possible & (F.col("component_x") != F.col("component_y")))
+    pairs = expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return pairs.unionByName(_compared(within, rows, percent).select("a", "b")).distinct()
 
 
 def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -341,21 +391,19 @@ def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs
 
 
-def linked_components(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Components (``node``, ``component``) of the candidate pairs whose whole texts are similar."""
+def linked_components(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components (``node``, ``component``) of the documents whose whole texts are similar."""
+    members, between, within = _grouped(sets)
 
-    def links(some: DataFrame) -> DataFrame:
-        with_texts = _with_both(some, texts).select("a", "b", "text_a", "text_b")
+    def links(pairs: DataFrame) -> DataFrame:
+        details = _with_both(materialize(pairs), sets.select("doc", "n", "detail"))
+        near = materialize(details.mapInArrow(_not_far(percent), "a bigint, b bigint").distinct())
+        with_texts = _with_both(near, texts).select("a", "b", "text_a", "text_b")
         return materialize(with_texts.mapInArrow(_verify(words, percent), "a bigint, b bigint"))
 
-    found = links(pairs.groupBy("b").agg(F.min("a").alias("a")))
-    reached = components(found)
-    apart = pairs
-    for side in ("a", "b"):
-        reach = reached.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-        apart = apart.join(reach, side, "left")
-    apart = materialize(apart.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
-    return components(found.unionByName(links(apart)))
+    found = links(_nearest_pairs(members, between, within, percent))
+    rest = _pairs_apart(members, between, within, components(found), percent)
+    return components(found.unionByName(links(rest)))
 
 
 def near_duplicates(
@@ -386,7 +434,7 @@ def near_duplicates(
             "doc bigint, n bigint, same binary, start binary, prefix array<bigint>, signature array<bigint>, detail binary",
         )
     )
-    reached = linked_components(texts, candidate_pairs(sets, percent), words, percent)
+    reached = linked_components(texts, sets, words, percent)
     classes = sets.filter(F.col("n") > 0).groupBy(F.col("same").alias("of")).agg(F.min("doc").alias("first"))
     classes = classes.join(reached, F.col("first") == F.col("node"), "left").select(
         "of", F.coalesce("component", "first").alias("component_id")
