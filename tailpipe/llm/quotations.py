@@ -17,10 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tailpipe.plans.materialize import materialize
 
 QUOTE = re.compile(r"^(?:[ \t]*>)+")
+#: What is kept of each message's text.
+PARSED = {
+    "body": T.StringType(), "cuts": T.ArrayType(T.BinaryType()), "quoted": T.BinaryType(), "quoted_own": T.BinaryType(),
+}
 ATTRIBUTION = re.compile(r"^[^\n]{0,200}(?:wrote|writes|schrieb|escribió|a écrit) ?:\s*$")
 
 
@@ -40,17 +45,29 @@ def split_levels(text: str | None) -> list[tuple[int, str]]:
 
 def digest(passages: list[tuple[int, str]]) -> bytes | None:
     """Identifies passages up to case, white space and attribution lines; None if nothing is left."""
-    parts = []
+    parts, before = [], None
     for level, text in passages:
         words = " ".join(w for line in text.split("\n") if not ATTRIBUTION.match(line) for w in line.lower().split())
         if words:
-            parts.append(f"{level} {words}")
+            # Passages of one level that nothing else separates read as one.
+            if level == before:
+                parts[-1] += f" {words}"
+            else:
+                parts.append(f"{level} {words}")
+            before = level
     return hashlib.sha256("\n".join(parts).encode("utf-8", "surrogatepass")).digest() if parts else None
 
 
+def cut_digests(passages: list[tuple[int, str]]) -> list[bytes]:
+    """Digests of a message as replies may quote it: its own words, and these with one more level of quotations each."""
+    depths = range(1, max((level for level, _ in passages), default=0) + 2)
+    cuts = (digest([(level, text) for level, text in passages if level < depth]) for depth in depths)
+    return list(dict.fromkeys(c for c in cuts if c))
+
+
 def _parse(batches):
     for batch in batches:
-        columns: list[list] = [[], [], [], [], []]
+        columns: list[list] = [[] for _ in PARSED]
         for text in batch.column("text"):
             passages = split_levels(text.as_py())
             own = "\n".join(
@@ -59,17 +76,15 @@ def _parse(batches):
             quoted = [(level - 1, t) for level, t in passages if level]
             row = (
                 own.strip(),
-                digest(passages),
-                digest([(0, own)]),
+                cut_digests(passages),
                 digest(quoted),
                 digest([(0, "\n".join(t for level, t in quoted if level == 0))]),
             )
             for column, value in zip(columns, row):
                 column.append(value)
         yield pa.record_batch(
-            [batch.column("id"), batch.column("sent"), pa.array(columns[0], pa.string())]
-            + [pa.array(c, pa.binary()) for c in columns[1:]],
-            ["id", "sent", "body", "whole", "own", "quoted", "quoted_own"],
+            [batch.column("id"), batch.column("sent")] + [pa.array(c, to_arrow_type(k)) for c, k in zip(columns, PARSED.values())],
+            ["id", "sent", *PARSED],
         )
 
 
@@ -82,8 +97,9 @@ def link_quotations(
     ``reply_to`` (null for first messages), ``depth`` (replies before it on its
     branch), ``sent`` and ``body``, sorted by conversation, depth and time.
 
-    A quotation is joined to the message that it repeats in full, nested
-    quotations included; failing that, to one whose own words it repeats. Where
+    A quotation is joined to the message that it repeats in full, down to the
+    level at which the reply stops quoting, so nested quotations tell equal
+    answers apart; failing that, to one whose own words it repeats. Where
     several messages read alike, the first of them counts as the original. An
     original must be older than the reply (by ``sent``, then id), so links have
     no cycles. Null and empty texts are messages without words: nothing answers
@@ -91,8 +107,7 @@ def link_quotations(
     sent first is kept. Other columns of the input are ignored.
     """
     id_type, sent_type = messages.schema[id_column].dataType, messages.schema[sent_column].dataType
-    kinds = {"id": id_type, "sent": sent_type, "body": T.StringType()}
-    kinds |= {c: T.BinaryType() for c in ("whole", "own", "quoted", "quoted_own")}
+    kinds = {"id": id_type, "sent": sent_type, **PARSED}
     renamed = messages.select(
         F.col(id_column).alias("id"), F.col(sent_column).alias("sent"), F.col(text_column).alias("text")
     )
@@ -104,17 +119,19 @@ def link_quotations(
     )
     parsed = materialize(unique.mapInArrow(_parse, T.StructType([T.StructField(c, k) for c, k in kinds.items()])))
 
-    def originals(key: str, name: str) -> DataFrame:
-        # One original per digest: a text that many messages repeat never meets itself.
-        first = F.min(F.struct("sent", "id")).alias(name)
-        return parsed.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"of_{name}")).agg(first)
+    # One original per digest: a text that many messages repeat never meets itself.
+    cuts = parsed.select(F.explode("cuts").alias("cut"), F.struct("sent", "id").alias("original"))
+    originals = materialize(cuts.groupBy("cut").agg(F.min("original").alias("original")))
+
+    def first_with(name: str) -> DataFrame:
+        return originals.select(F.col("cut").alias(f"of_{name}"), F.col("original").alias(name))
 
     me = F.struct("sent", "id")
     older = lambda c: F.when(F.col(c) < me, F.col(f"{c}.id"))
     links = (
         parsed.select("id", "sent", "quoted", "quoted_own")
-        .join(originals("whole", "exact"), F.col("quoted") == F.col("of_exact"), "left")
-        .join(originals("own", "near"), F.col("quoted_own") == F.col("of_near"), "left")
+        .join(first_with("exact"), F.col("quoted") == F.col("of_exact"), "left")
+        .join(first_with("near"), F.col("quoted_own") == F.col("of_near"), "left")
         .select("id", F.coalesce(older("exact"), older("near")).alias("reply_to"))
     )
     # Every message points to an older one; doubling the distance each round finds the first message.

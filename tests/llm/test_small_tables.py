@@ -229,6 +229,20 @@ def test_quotations(spark):
     }
 
 
+def test_nested_quotations_tell_equal_answers_apart(spark):
+    """Two invented exchanges with the same answer; the last replies leave out the deepest quotation."""
+    mails = []
+    for first, topic in ((0, "tea"), (10, "coffee")):
+        mails += [
+            (first, 1, f"More {topic}?"), (first + 1, 2, f"How much {topic}?\n> More {topic}?"),
+            (first + 2, 3, f"A cup.\n> How much {topic}?\n>> More {topic}?"),
+            (first + 3, 4, f"Here.\n> A cup.\n>> How much {topic}?"),
+        ]
+    df = spark.createDataFrame(mails, "message_id bigint, sent bigint, text string")
+    found = {r.message_id: r.reply_to for r in quotations.link_quotations(df).collect()}
+    assert found == {0: None, 1: 0, 2: 1, 3: 2, 10: None, 11: 10, 12: 11, 13: 12}
+
+
 def test_fingerprints(spark, documents, empty):
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(documents).collect()}
     texts = {i: t or "" for i, t, *_ in odd_documents()}
