@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame. Its result
+Each stage takes ``(spark, docs, data_dir)``, with ``docs`` as read from Parquet
+files, and returns a DataFrame. Its result
 is written as Parquet to shared storage and read again by the next, so a lost
 executor or a failed stage never repeats the stages before it. All stages but
 the last keep the columns of the documents table.
@@ -20,6 +21,23 @@ from tailpipe.plans.materialize import run_output_dir
 from tailpipe.sources.tables import read_table
 
 
+#: Rows that a file may hold, as a power of two; the bits above number the files.
+FILE_ROWS = 36
+
+
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, which tells apart all rows, also those that share an id or have none.
+
+    It is the row's place in its file, so every scan of the files gives the same keys.
+    """
+    paths = sorted(r.file_path for r in docs.select("_metadata.file_path").distinct().collect())
+    files = spark.createDataFrame(list(enumerate(paths)), "file_number bigint, numbered_path string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_path"), F.col("_metadata.row_index").alias("row_index"))
+    return placed.join(F.broadcast(files), F.col("row_path") == F.col("numbered_path")).select(
+        *docs.columns, (F.shiftleft("file_number", FILE_ROWS) + F.col("row_index")).alias("row_key")
+    )
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     scored = score(docs, learned_lexicon(spark, docs, data_dir), output="toxicity_score")
@@ -27,10 +45,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    groups = near_duplicates(docs, words=5, percent=80)
-    copies = groups.filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, rows without an id last."""
+    keyed = with_row_key(spark, docs)
+    groups = near_duplicates(keyed, words=5, percent=80, id_column="row_key").select("row_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
