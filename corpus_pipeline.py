@@ -54,9 +54,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; repeats are repeated rows."""
-    taken = mix(docs).filter(F.col("copies") > 0).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("copies"))
-    repeated = docs.join(taken, F.col("doc_id") == F.col("mixed"))
+    """Documents as often as the mix takes them, with or without an id; repeats are repeated rows."""
+    keyed = with_row_key(spark, docs)
+    taken = mix(keyed, key_column="row_key").filter(F.col("copies") > 0).select("row_key", "copies")
+    repeated = keyed.join(taken, "row_key")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
 
 

@@ -155,6 +155,7 @@ def mix(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    key_column: str | None = None,
 ) -> DataFrame:
     """How often each document is taken so that every source gives its target of words.
 
@@ -163,8 +164,9 @@ def mix(
     ``source_targets``), ``copies`` and ``taken`` (words, repeats counted).
     Documents of one source are taken ``floor(ratio)`` or ``floor(ratio) + 1``
     times. Null and empty texts have size 0 and are never taken. Null is a
-    source of its own. Repeated rows are documents of their own. Other columns
-    of the input are ignored.
+    source of its own. Repeated rows are documents of their own. ``key_column``,
+    if given, is returned too, to find rows again whose ids are shared or null;
+    it has no part in what is taken. Other columns of the input are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     sized = materialize(
@@ -173,6 +175,7 @@ def mix(
             F.col(source_column).alias("source"),
             F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
             F.xxhash64(F.col(id_column), text).alias("tie"),
+            *([F.col(key_column).alias("key")] if key_column else []),
         )
     )
     targets = source_targets(
@@ -190,5 +193,5 @@ def mix(
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("chance").cast("long")).otherwise(0)
     return balanced_sample(planned, seed).select(
         F.col("doc").alias(id_column), "source", "size", "source_size", "target", copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"),
+        (copies * F.col("size")).alias("taken"), *([F.col("key").alias(key_column)] if key_column else []),
     )

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on rows that share an id or have none. All texts are made up for the tests."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -24,3 +25,12 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, scratch):
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()]
     expected = [(3, copied), (5, unique[0]), (None, unique[1]), (3, unique[2]), (7, unique[3]), (None, None), (None, "")]
     assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
+def test_mixed_rows_are_those_the_mix_took(spark, scratch):
+    rows = [(None if i % 3 else i % 30, words(i, 5 + i % 50), "ab"[i % 2]) for i in range(200)]
+    docs = stored(spark, rows, scratch)
+    mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, scratch).collect())
+    taken = corpus_pipeline.mix(docs.withColumn("key", docs.text), key_column="key").collect()
+    assert mixed == Counter({r.key: r.copies for r in taken if r.copies})
+    assert any(r.doc_id is None and r.copies for r in taken)
