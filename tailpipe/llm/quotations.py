@@ -4,13 +4,19 @@ Mail and forum archives often lose which message answers which, but replies
 quote what they answer: lines that begin with ``>``, once per level. Each
 message is split into what its author wrote and what is quoted. The quoted text,
 normalised and hashed, is joined to the hashes of the messages themselves, which
-gives each reply its original. Following these links to the first message gives
-the conversations, and quotations can be dropped because the order tells them.
+gives each reply its original. Replies that quote only parts are joined by the
+hashes of single lines and paragraphs. Following these links to the first message
+gives the conversations, and quotations can be dropped because the order tells them.
+
+Of the messages that share a line or paragraph with a partial quotation, only those
+that can hold the most of it are compared: first those with its rarest part, then,
+where they lack some of it, those with enough of the other parts.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 
 import pyarrow as pa
@@ -25,6 +31,8 @@ QUOTE = re.compile(r"^(?:[ \t]*>)+")
 #: What is kept of each message's text.
 PARSED = {
     "body": T.StringType(), "cuts": T.ArrayType(T.BinaryType()), "quoted": T.BinaryType(), "quoted_own": T.BinaryType(),
+    "parts": T.ArrayType(T.ArrayType(T.LongType())),
+    "quoted_lines": T.ArrayType(T.LongType()), "quoted_paragraphs": T.ArrayType(T.LongType()),
 }
 ATTRIBUTION = re.compile(r"^[^\n]{0,200}(?:wrote|writes|schrieb|escribió|a écrit) ?:\s*$")
 
@@ -65,6 +73,27 @@ def cut_digests(passages: list[tuple[int, str]]) -> list[bytes]:
     return list(dict.fromkeys(c for c in cuts if c))
 
 
+def parts(passages: list[tuple[int, str]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Lines and paragraphs of the passages, each as (level, hash of level and words), without repeats."""
+    lines, paragraphs = {}, {}
+    for level, text in passages:
+        paragraph: list[str] = []
+        for line in [*text.split("\n"), ""]:
+            words = "" if ATTRIBUTION.match(line) else " ".join(line.lower().split())
+            if words:
+                paragraph.append(words)
+                lines[level, _number(level, words)] = None
+            elif paragraph:
+                paragraphs[level, _number(level, " ".join(paragraph))] = None
+                paragraph = []
+    return list(lines), list(paragraphs)
+
+
+def _number(level: int, words: str) -> int:
+    found = hashlib.blake2b(f"{level} {words}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(found, "little", signed=True)
+
+
 def _parse(batches):
     for batch in batches:
         columns: list[list] = [[] for _ in PARSED]
@@ -74,11 +103,18 @@ def _parse(batches):
                 line for level, t in passages if level == 0 for line in t.split("\n") if not ATTRIBUTION.match(line)
             )
             quoted = [(level - 1, t) for level, t in passages if level]
+            held: list[set[int]] = [set() for _ in range(max((level for level, _ in passages), default=0) + 1)]
+            for level, part in itertools.chain(*parts(passages)):
+                held[level].add(part)
+            quoted_lines, quoted_paragraphs = ([part for _, part in found] for found in parts(quoted))
             row = (
                 own.strip(),
                 cut_digests(passages),
                 digest(quoted),
                 digest([(0, "\n".join(t for level, t in quoted if level == 0))]),
+                [sorted(level) for level in held],
+                quoted_lines,
+                quoted_paragraphs,
             )
             for column, value in zip(columns, row):
                 column.append(value)
@@ -88,6 +124,57 @@ def _parse(batches):
         )
 
 
+def _partly_quoted(parsed: DataFrame, replies: DataFrame) -> DataFrame:
+    """For each of ``replies`` (``id``), the older message that holds most of what it quotes (``part_of``).
+
+    It must hold at least half of the quoted lines or half of the quoted paragraphs.
+    """
+    asking = materialize(
+        parsed.join(replies, "id", "left_semi").filter(F.size("quoted_lines") > 0).select(
+            "id", F.struct("sent", "id").alias("me"), "quoted_lines", "quoted_paragraphs",
+            F.array_union("quoted_lines", "quoted_paragraphs").alias("asked"),
+        )
+    )
+    # Messages alike down to a level are one original for replies that quote no deeper.
+    wanted = asking.select(F.explode("asked").alias("part")).distinct()
+    alike = (
+        parsed.select(F.struct("sent", "id").alias("original"), "parts", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("levels"))
+        .groupBy("levels", F.slice("parts", F.lit(1), F.col("levels")).alias("held"))
+        .agg(F.min("original").alias("original"))
+    )
+    holders = materialize(
+        alike.select("levels", "original", F.explode(F.flatten("held")).alias("part")).join(wanted, "part", "left_semi")
+    )
+    counts = holders.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("original").alias("earliest"))
+    ranked = materialize(
+        asking.select("id", "me", F.explode("asked").alias("part"))
+        .join(counts, "part")
+        .groupBy("id")
+        .agg(F.first("me").alias("me"), F.sort_array(F.collect_list(F.struct("n", "part", "earliest"))).alias("found"))
+    )
+
+    def with_part(rows: DataFrame) -> DataFrame:
+        """All originals older than ``me`` that hold ``part``."""
+        return rows.join(holders, "part").filter(F.col("original") < F.col("me")).select("id", F.col("original.id").alias("of"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        texts = parsed.select(F.col("id").alias("of"), F.col("sent").alias("of_sent"), F.flatten("parts").alias("held"))
+        common = lambda c: F.size(F.array_intersect(c, "held"))
+        half = (2 * common("quoted_lines") >= F.size("quoted_lines")) | (2 * common("quoted_paragraphs") >= F.size("quoted_paragraphs"))
+        best = F.min(F.struct((-common("asked")).alias("less"), F.col("of_sent"), F.col("of"))).alias("best")
+        return pairs.distinct().join(texts, "of").join(asking, "id").filter(half).groupBy("id").agg(best)
+
+    several = ranked.filter(F.size("found") > 1)
+    earliest = ranked.select("id", "me", F.explode("found.earliest").alias("original")).filter(F.col("original") < F.col("me"))
+    rarest = with_part(several.select("id", "me", F.col("found")[0]["part"].alias("part")))
+    first = materialize(compared(earliest.select("id", F.col("original.id").alias("of")).unionByName(rarest)))
+    # An original without the rarest part that holds as much as the best so far has one of the next few parts.
+    most = F.greatest(F.coalesce(-F.col("best.less"), F.lit(0)), F.lit(2))
+    left = several.join(first, "id", "left").withColumn("others", F.size("found") - most).filter("others > 0")
+    others = left.select("id", "me", F.explode(F.slice("found.part", F.lit(2), F.col("others"))).alias("part"))
+    return first.unionByName(compared(with_part(others))).groupBy("id").agg(F.min("best").alias("best")).select("id", F.col("best.of").alias("part_of"))
+
+
 def link_quotations(
     messages: DataFrame, id_column: str = "message_id", sent_column: str = "sent", text_column: str = "text"
 ) -> DataFrame:
@@ -99,7 +186,9 @@ def link_quotations(
 
     A quotation is joined to the message that it repeats in full, down to the
     level at which the reply stops quoting, so nested quotations tell equal
-    answers apart; failing that, to one whose own words it repeats. Where
+    answers apart; failing that, to the one that holds most of the quoted lines
+    and paragraphs, if that is half of either; failing that, to one whose own
+    words it repeats. Where
     several messages read alike, the first of them counts as the original. An
     original must be older than the reply (by ``sent``, then id), so links have
     no cycles. Null and empty texts are messages without words: nothing answers
@@ -128,28 +217,32 @@ def link_quotations(
 
     me = F.struct("sent", "id")
     older = lambda c: F.when(F.col(c) < me, F.col(f"{c}.id"))
-    links = (
+    whole = materialize(
         parsed.select("id", "sent", "quoted", "quoted_own")
         .join(first_with("exact"), F.col("quoted") == F.col("of_exact"), "left")
         .join(first_with("near"), F.col("quoted_own") == F.col("of_near"), "left")
-        .select("id", F.coalesce(older("exact"), older("near")).alias("reply_to"))
+        .select("id", F.col("quoted").isNotNull().alias("quotes"), older("exact").alias("exact"), older("near").alias("near"))
     )
+    partly = _partly_quoted(parsed, whole.filter(F.col("quotes") & F.col("exact").isNull()).select("id"))
+    links = whole.join(partly, "id", "left").select("id", F.coalesce("exact", "part_of", "near").alias("reply_to"))
     # Every message points to an older one; doubling the distance each round finds the first message.
+    # Only messages that have not reached it go on, so one long conversation costs the others nothing.
     up = materialize(
         links.select(
             "id", "reply_to", F.coalesce("reply_to", "id").alias("top"), F.col("reply_to").isNotNull().cast("long").alias("depth")
         )
     )
-    while True:
+    settled, rising = up.filter("depth = 0"), up.filter("depth > 0")
+    while not rising.isEmpty():
         above = up.select(F.col("id").alias("of"), F.col("top").alias("further"), F.col("depth").alias("more"))
-        raised = up.join(above, F.col("top") == F.col("of")).select(
-            "id", "reply_to", F.col("further").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
-            (F.col("more") > 0).alias("moved"),
+        raised = materialize(
+            rising.join(above, F.col("top") == F.col("of")).select(
+                "id", "reply_to", F.col("further").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more"
+            )
         )
-        raised = materialize(raised)
-        up = raised.drop("moved")
-        if raised.filter("moved").isEmpty():
-            break
+        settled = settled.unionByName(raised.filter("more = 0").drop("more"))
+        rising = raised.filter("more > 0").drop("more")
+        up = settled.unionByName(rising)
     found = up.withColumnRenamed("id", "of").join(parsed.select("id", "sent", "body"), F.col("id") == F.col("of"))
     return found.select(
         F.col("id").alias(id_column), F.col("top").alias("conversation_id"), "reply_to", "depth", "sent", "body"

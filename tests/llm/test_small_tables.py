@@ -243,6 +243,19 @@ def test_nested_quotations_tell_equal_answers_apart(spark):
     assert found == {0: None, 1: 0, 2: 1, 3: 2, 10: None, 11: 10, 12: 11, 13: 12}
 
 
+def test_partial_quotations(spark):
+    """An invented exchange: trimmed, interleaved and rewrapped quotations, and one of a text that nobody sent."""
+    mails = [
+        (1, 1, "Hi,\nthe hall is free.\nShall we take it?\n\nWho brings\nthe chairs?"), (2, 2, "Hi,\nthe lift is broken.\nWho can help?"),
+        (3, 3, "Yes.\n> Shall we take it?"), (4, 4, "> Hi,\n> the lift is broken.\nAgain?\n> Who can help?\nI can."),
+        (5, 5, "I do.\n> Who brings the chairs?"), (6, 6, "Good.\n> Hi,\n> the hall is free."), (7, 7, "No.\n> Hi,\n> never\n> written"),
+        (8, 8, "Thanks.\n> I can.\n>> Who can help?"),
+    ]
+    df = spark.createDataFrame(mails, "message_id bigint, sent bigint, text string")
+    found = {r.message_id: r.reply_to for r in quotations.link_quotations(df).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 1, 7: None, 8: 4}
+
+
 def test_fingerprints(spark, documents, empty):
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(documents).collect()}
     texts = {i: t or "" for i, t, *_ in odd_documents()}
