@@ -2,7 +2,7 @@
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` holds
 ``documents.parquet`` and, where a job needs them, ``labels``, ``pages``,
-``embeddings`` and ``conversations``. Vocabulary files are found in the folder
+``embeddings`` and ``benchmark``. Vocabulary files are found in the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailpipe.llm.fingerprints import compare_with_edits
+from tailpipe.llm.lexical_search import search
 from tailpipe.llm.mixing import mix
 from tailpipe.llm.nearest import nearest_neighbours
 from tailpipe.llm.ngram_join import near_duplicates
@@ -23,6 +24,7 @@ from tailpipe.llm.tokenizing import Vocabulary
 from tailpipe.llm.toxicity import Lexicon, learn, score
 from tailpipe.llm.training_order import training_shards
 from tailpipe.llm.url_filter import ListedRule, judge_urls
+from tailpipe.llm.web_archive import find_captures, read_records, write_archive
 from tailpipe.plans.materialize import run_output_dir
 from tailpipe.sources.tables import read_table
 
@@ -116,3 +118,19 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sets of four-word n-grams that are at least 85% alike."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def passages_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, word by word."""
+    items, documents = read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents")
+    return search(documents, items, run_output_dir(spark, "lexical-search"), k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as its archive record tells it, after writing the archive and finding all URLs in its index."""
+    pages, folder = read_table(spark, data_dir, "pages"), run_output_dir(spark, "web-archive")
+    write_archive(pages, folder)
+    records = read_records(find_captures(spark, folder, pages), folder, with_payload=False)
+    return records.select(
+        F.col("page").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint").alias("refers_to")
+    )
