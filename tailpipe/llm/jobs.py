@@ -21,7 +21,7 @@ from tailpipe.llm.ngram_join import near_duplicates
 from tailpipe.llm.packing import pack
 from tailpipe.llm.token_counts import token_counts
 from tailpipe.llm.tokenizing import Vocabulary
-from tailpipe.llm.toxicity import Lexicon, learn, score
+from tailpipe.llm.toxicity import Lexicon, labelled_texts, learn, score
 from tailpipe.llm.training_order import training_shards
 from tailpipe.llm.url_filter import ListedRule, judge_urls
 from tailpipe.llm.web_archive import find_captures, read_records, write_archive
@@ -71,9 +71,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def learned_lexicon(spark: SparkSession, documents: DataFrame, data_dir: str) -> Lexicon:
     """The toxicity lexicon of the labelled documents that are not held out."""
-    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("labelled"), "toxic")
-    known = documents.select("doc_id", "text").filter(~held_out())
-    return learn(known.join(labels, F.col("doc_id") == F.col("labelled")).select("text", "toxic"))
+    return learn(labelled_texts(documents.filter(~held_out()), read_table(spark, data_dir, "labels")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton.
 
-Texts are folded first: lower case, look-alike letters of other alphabets and
-digits or signs used as letters become the plain letter, invisible characters
-go. Entries are whole words and beginnings of words, each with a weight. A
+Texts are folded first: lower case, look-alike letters of other alphabets,
+other forms of letters and digits or signs used as letters become the plain
+letter, accents and invisible characters go. Entries are whole words and beginnings of words, each with a weight. A
 longer entry with the weight 0 is an exception: it shields the words or phrases
 it names ("clown fish") from shorter entries inside it. The weights found in a
 text are summed, normalised by its length and turned into a probability.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,11 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Look-alikes and the plain letters that they stand for: Cyrillic, Greek, digits and signs.
-LOOK_ALIKES = "аеорсухіјѕαορνι" + "013457@$"
-PLAIN_LETTERS = "aeopcyxijs" + "aopvi" + "oieast" + "as"
+from tailpipe.plans.materialize import materialize
+
+#: Look-alikes and the plain letters that they stand for: Cyrillic, Greek, capitals of both, digits and signs.
+LOOK_ALIKES = "аеорсухіјѕ" + "αορνι" + "МТКНВΜΤΚΗΒΝΖ" + "013457@$"
+PLAIN_LETTERS = "aeopcyxijs" + "aopvi" + "mtkhbmtkhbnz" + "oieast" + "as"
 INVISIBLE = "​‌‍⁠﻿­"
-FOLDING = str.maketrans(LOOK_ALIKES, PLAIN_LETTERS, INVISIBLE)
+ACCENTS = "".join(map(chr, range(0x300, 0x370)))
+FOLDING = str.maketrans(LOOK_ALIKES, PLAIN_LETTERS, INVISIBLE + ACCENTS)
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -38,7 +42,10 @@ STEM_LENGTHS = range(4, 9)
 
 def fold(text: str | None) -> str:
     """The folded words of a text with one space before, between and after them."""
-    return f" {' '.join(WORD.findall((text or '').lower().translate(FOLDING)))} "
+    text = text or ""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text).translate(FOLDING)
+    return f" {' '.join(WORD.findall(text.lower().translate(FOLDING)))} "
 
 
 @dataclass(frozen=True)
@@ -51,7 +58,7 @@ class Lexicon:
     slope: float = field(default=4.0)
 
     def matcher(self):
-        """A function from a text to the summed weight per root of its length."""
+        """A function from a text to the summed weight over the logarithm of its length."""
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
@@ -123,22 +130,38 @@ def _phrases(entries: frozenset[str]):
 COUNTS = "entry string, toxic bigint, clean bigint"
 
 
-def learn(labelled: DataFrame, most_documents: int = 50_000, most_entries: int = 20_000) -> Lexicon:
-    """Learn a lexicon from ``labelled`` (``text``, ``toxic`` 0 or 1).
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, most_documents: int = 50_000, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``text`` and ``toxic`` of at most about ``most_documents`` distinct labelled texts, drawn by hash.
+
+    Labels meet ids and hashes of texts only; then just the chosen texts are
+    fetched. A text with several labels is toxic if any of them says so. Rows
+    without an id or a label are ignored.
+    """
+    texts = documents.select(F.col(id_column).alias("doc"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    known = labels.filter(F.col("toxic").isin(0, 1)).select(F.col(id_column).alias("doc"), F.col("toxic").cast("int").alias("toxic"))
+    keys = texts.select("doc", "key").join(known, "doc").groupBy("key").agg(F.min("doc").alias("doc"), F.max("toxic").alias("toxic"))
+    keys = materialize(keys)
+    n = keys.count()
+    if n > most_documents:
+        keys = keys.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(1_000_000 * most_documents / n))
+    return texts.join(F.broadcast(keys), ["doc", "key"]).select("text", "toxic")
+
+
+def learn(labelled: DataFrame, most_entries: int = 20_000) -> Lexicon:
+    """Learn a lexicon from the rows of ``labelled`` (``text``, ``toxic`` 0 or 1), a sample of bounded size.
 
-    At most about ``most_documents`` distinct texts are used, drawn by hash, and
-    the ``most_entries`` strongest entries are kept; both bound what the driver
-    holds. Rows without a label are ignored. Without toxic or without clean
-    documents nothing can be learned, and the lexicon is empty.
+    Copies count once. More than ``most_entries`` telling words or exceptions,
+    which the driver would have to hold, raise an error. Rows without a label
+    are ignored. Without toxic or without clean documents nothing can be
+    learned, and the lexicon is empty.
     """
     texts = (
         labelled.filter(F.col("toxic").isin(0, 1))
         .select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
         .withColumn("key", F.xxhash64("text"))
     )
-    n = texts.count()
-    if n > most_documents:
-        texts = texts.filter(F.pmod("key", F.lit(1_000_000)) < int(1_000_000 * most_documents / n))
     # Copies would make every word of a copied text look telling.
     texts = texts.groupBy("key").agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("key").persist()
     try:
@@ -152,23 +175,24 @@ def learn(labelled: DataFrame, most_documents: int = 50_000, most_entries: int =
         both = t + c
         # Likelihood-ratio statistic of "toxic as often as any document".
         telling = 2 * (t * F.log(t / (both * share)) + F.when(c > 0, c * F.log(c / (both * (1 - share)))).otherwise(0.0))
-        found = (
-            counts.filter((t >= 3) & (t / both > 0.5 + share / 2))
-            .withColumn("telling", telling)
-            .filter(F.col("telling") > 24)
-            .orderBy(F.desc("telling"), "entry")
-            .limit(most_entries)
-            .collect()
-        )
+        found = _few(counts.filter((t >= 3) & (t / both > 0.5 + share / 2)).filter(telling > 24), most_entries)
         weights = _without_redundant({r.entry: (r.toxic, r.clean) for r in found}, toxic, clean)
         phrases = texts.mapInArrow(_phrases(frozenset(weights)), COUNTS).groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         harmless = phrases.filter((F.col("clean") >= 3) & (F.col("toxic") * clean <= F.col("clean") * toxic))
-        exceptions = frozenset(r.entry for r in harmless.orderBy(F.desc("clean"), "entry").limit(most_entries).collect())
+        exceptions = frozenset(r.entry for r in _few(harmless, most_entries))
         return _fit(texts, Lexicon(weights, exceptions))
     finally:
         texts.unpersist()
 
 
+def _few(entries: DataFrame, most: int) -> list:
+    """Collect entries; too many are an error, as leaving some out would change scores unnoticed."""
+    rows = entries.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} entries: learn from more documents or allow more entries")
+    return rows
+
+
 def _without_redundant(found: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Log-odds of the entries; a longer entry stays only where it is clearly more telling than its beginning."""
     odds = {e: math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1)) for e, (t, c) in found.items()}
@@ -177,18 +201,22 @@ def _without_redundant(found: dict[str, tuple[int, int]], toxic: int, clean: int
         begins = [entry[:n] for n in range(5, len(entry)) if entry[:n] in kept]
         if not begins:
             kept[entry] = odds[entry]
-    # A beginning whose documents are nearly all explained by one word gives way to the word.
+    # A beginning whose documents are nearly all explained by one word gives way to the words found under it.
     for entry in [e for e in kept if not e.endswith(" ")]:
         words = [w for w in found if w.endswith(" ") and w.startswith(entry)]
         top = max(words, key=lambda w: found[w][0], default=None)
         if top and found[top][0] >= 0.8 * found[entry][0]:
             del kept[entry]
-            kept[top] = odds[top]
+            kept.update((w, odds[w]) for w in words)
     return kept
 
 
+#: Probability at which the training texts are told apart best.
+DECIDED = 0.7
+
+
 def _fit(texts: DataFrame, lexicon: Lexicon) -> Lexicon:
-    """Fit the probability's two coefficients on the labelled texts."""
+    """Fit the probability's two coefficients on the labelled texts, so that ``DECIDED`` tells them apart best."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
@@ -207,7 +235,12 @@ def _fit(texts: DataFrame, lexicon: Lexicon) -> Lexicon:
     slope = float(model.coefficients[0])
     if slope <= 0:
         return Lexicon(lexicon.weights, lexicon.exceptions)
-    return Lexicon(lexicon.weights, lexicon.exceptions, float(model.intercept), slope)
+    # One row for each of at most about a thousand thresholds; the best one moves half-way to the next below it.
+    thresholds = sorted((r["threshold"], r["F-Measure"]) for r in model.summary.fMeasureByThreshold.collect())
+    best = max(range(len(thresholds)), key=lambda i: thresholds[i][1])
+    odds = [math.log(p / (1 - p)) for p in (min(max(thresholds[i][0], 1e-12), 1 - 1e-12) for i in (best, max(0, best - 1)))]
+    shift = math.log(DECIDED / (1 - DECIDED)) - sum(odds) / 2
+    return Lexicon(lexicon.weights, lexicon.exceptions, float(model.intercept) + shift, slope)
 
 
 def score(documents: DataFrame, lexicon: Lexicon, text_column: str = "text", output: str = "score") -> DataFrame:
