@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tailpipe.plans.materialize import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -67,8 +69,8 @@ def mine_rules(
 ) -> list[tuple[frozenset[str], str, float, float]]:
     """Rules (parts, verdict, confidence, support) mined from ``examples`` (``parts``, ``verdict``).
 
-    A rule is pruned if fewer of its parts already decide as surely. At most
-    ``most_rules`` are kept, the surest first, which bounds what is sent to the tasks.
+    A rule is pruned if fewer of its parts already decide as surely. What is left
+    is sent to the tasks; more than ``most_rules`` are an error, not cut off.
     """
     marked = examples.select(F.array_append("parts", F.concat(F.lit("verdict="), "verdict")).alias("items"))
     if marked.isEmpty():
@@ -77,16 +79,20 @@ def mine_rules(
     found = (
         mined.filter(F.col("consequent")[0].startswith("verdict=") & (F.col("lift") > 1))
         .select(F.array_sort("antecedent").alias("parts"), F.col("consequent")[0].alias("verdict"), "confidence", "support")
-        .orderBy(F.desc("confidence"), F.size("parts"), F.desc("support"), "parts")
-        .limit(most_rules)
-        .collect()
     )
-    kept: list[tuple[frozenset[str], str, float, float]] = []
-    for r in sorted(found, key=lambda r: (len(r.parts), -r.confidence, r.parts)):
-        parts, verdict = frozenset(r.parts), r.verdict.removeprefix("verdict=")
-        if not any(k[0] <= parts and k[1] == verdict and k[2] >= r.confidence for k in kept):
-            kept.append((parts, verdict, r.confidence, r.support))
-    return kept
+    found = materialize(found)
+    # Every proper selection of a rule's parts, numbered by the bits of a mask.
+    fewer = F.expr("transform(sequence(1, greatest(1, shiftleft(1, size(parts)) - 2)), m -> filter(parts, (x, i) -> shiftright(m, i) % 2 = 1))")
+    covered = (
+        found.filter(F.size("parts") > 1).select("parts", "verdict", F.col("confidence").alias("own"), F.explode(fewer).alias("fewer")).alias("r")
+        .join(found.alias("s"), (F.col("r.fewer") == F.col("s.parts")) & (F.col("r.verdict") == F.col("s.verdict")) & (F.col("s.confidence") >= F.col("r.own")))
+        .select("r.parts", "r.verdict").distinct()
+    )
+    kept = found.join(covered, ["parts", "verdict"], "left_anti").limit(most_rules + 1).collect()
+    if len(kept) > most_rules:
+        raise ValueError(f"more than {most_rules} rules: raise the support or the confidence that they need")
+    kept.sort(key=lambda r: (len(r.parts), -r.confidence, r.parts, r.verdict))
+    return [(frozenset(r.parts), r.verdict.removeprefix("verdict="), r.confidence, r.support) for r in kept]
 
 
 def _apply(rules: list[tuple[frozenset[str], str, float, float]], default: str):
