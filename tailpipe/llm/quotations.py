@@ -94,14 +94,25 @@ def _number(level: int, words: str) -> int:
     return int.from_bytes(found, "little", signed=True)
 
 
+def own_lines(passages: list[tuple[int, str]]) -> list[str]:
+    """The lines that the author wrote; a line that introduces the quotation right below it goes."""
+    lines: list[str] = []
+    for (level, text), (following, _) in zip(passages, [*passages[1:], (0, "")]):
+        if level == 0:
+            said = text.split("\n")
+            last = max((i for i, line in enumerate(said) if line.strip()), default=0)
+            if following and ATTRIBUTION.match(said[last]):
+                del said[last]
+            lines += said
+    return lines
+
+
 def _parse(batches):
     for batch in batches:
         columns: list[list] = [[] for _ in PARSED]
         for text in batch.column("text"):
             passages = split_levels(text.as_py())
-            own = "\n".join(
-                line for level, t in passages if level == 0 for line in t.split("\n") if not ATTRIBUTION.match(line)
-            )
+            own = "\n".join(own_lines(passages))
             quoted = [(level - 1, t) for level, t in passages if level]
             held: list[set[int]] = [set() for _ in range(max((level for level, _ in passages), default=0) + 1)]
             for level, part in itertools.chain(*parts(passages)):
