@@ -259,14 +259,18 @@ def find_captures(spark: SparkSession, folder: str, urls: DataFrame, url_column:
     """Captures (``key``, ``file``, ``offset``, ``length``) of all ``urls`` in the archive; repeated URLs are looked up once."""
     folder = folder.rstrip("/")
 
-    def keys(batches):
+    # One row per index file, of which there are as many as tasks that wrote them; a key lies in one or in neighbours.
+    index = spark.read.schema("index string, first_key string, last_key string").parquet(f"{folder}/index_files")
+    rows = sorted((r.first_key, r.last_key, r["index"]) for r in index.collect())
+    firsts, lasts, names = ([r[i] for r in rows] for i in range(3))
+
+    def places(batches):
         for batch in batches:
-            yield pa.record_batch([pa.array([url_key(u) for u in batch.column(0).to_pylist()], pa.string())], ["key"])
+            keys = [url_key(u) for u in batch.column(0).to_pylist()]
+            found = [(names[i], key) for key in keys for i in range(bisect_left(lasts, key), bisect_right(firsts, key))]
+            yield pa.record_batch([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["index", "key"])
 
-    asked = urls.select(url_column).distinct().mapInArrow(keys, "key string").distinct()
-    # One row per index file, of which there are as many as tasks that wrote them.
-    index = spark.read.schema("index string, first_key string, last_key string").parquet(f"{folder}/index_files")
-    placed = asked.join(F.broadcast(index), F.col("key").between(F.col("first_key"), F.col("last_key"))).select("index", "key")
+    placed = urls.select(url_column).distinct().mapInArrow(places, "index string, key string").distinct()
     return placed.repartition("index").sortWithinPartitions("index", "key").mapInArrow(_look_up(f"{folder}/index"), CAPTURES)
 
 
@@ -325,7 +329,9 @@ def read_records(captures: DataFrame, folder: str, with_payload: bool = True) ->
     digest raises an error.
     """
     schema = "page string, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to string, payload binary"
-    stretch = F.floor(F.col("offset") / (4 * READ_BYTES))
-    placed = captures.repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # Captures are small but stand for large records, so their tasks are as many as the session's setting, not joined by size.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.floor(F.col("offset") / READ_BYTES)
+    placed = captures.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
     records = placed.mapInArrow(_read_records(f"{folder.rstrip('/')}/records", with_payload), schema)
     return records if with_payload else records.drop("payload")
