@@ -417,8 +417,8 @@ def near_duplicates(
     ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Null and empty texts have no n-grams and are linked with nothing. Rows
-    without an id are left out. Rows that share an id are one document, linked
-    through any of its texts, with a row each. Other columns are ignored.
+    without an id are left out. Rows that share an id have a row each and are
+    linked by their own text only. Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.filter(F.col("doc").isNotNull())

@@ -34,3 +34,34 @@ def test_mixed_rows_are_those_the_mix_took(spark, scratch):
     taken = corpus_pipeline.mix(docs.withColumn("key", docs.text), key_column="key").collect()
     assert mixed == Counter({r.key: r.copies for r in taken if r.copies})
     assert any(r.doc_id is None and r.copies for r in taken)
+
+
+def test_stages_keep_all_columns(spark, scratch):
+    """Columns that are called like the stages' own helpers stay as they are."""
+    names = ["row_key", "toxicity_score", "copies", "copy", "row", "of", "size", "Component_id", "key", "path", "number"]
+    rows = [(i, words(i, 30), "ab"[i % 2], *(f"{n} {i}" for n in names)) for i in range(40)]
+    schema = f"doc_id bigint, text string, source string, {', '.join(f'{n} string' for n in names)}"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch)
+        assert found.columns == docs.columns, name
+        assert {tuple(r) for r in found.collect()} <= set(rows), name
+
+
+def test_from_documents_to_sequences(spark, scratch):
+    """Toxic texts hold an invented insult; each clean text has a near copy."""
+    clean = [words(i, 60) for i in range(150)]
+    texts = clean + [f"{t} more" for t in clean] + [f"{words(i, 20)} schnorpf {words(-i, 20)}" for i in range(1000, 1060)] + [None, ""]
+    rows = [(i, t, "ab"[i % 2]) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int("schnorpf" in (t or ""))) for i, t, _ in rows], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, scratch).collect()
+    kept = {p.doc_id for p in pieces}
+    assert kept <= set(range(150)) and len(kept) > 100
+    assert all(p.offset + p.length <= 2048 for p in pieces)
+    by_sequence = Counter()
+    for p in pieces:
+        by_sequence[p.sequence_id] += p.length
+    assert max(by_sequence.values()) <= 2048

@@ -18,7 +18,7 @@ from tailpipe.llm.nearest import nearest_neighbours
 from tailpipe.llm.ngram_join import near_duplicates
 from tailpipe.llm.token_counts import token_counts
 from tailpipe.llm.tokenizing import TextEncoder, Vocabulary
-from tailpipe.llm.toxicity import Lexicon, fold, learn, score
+from tailpipe.llm.toxicity import Lexicon, fold, labelled_texts, learn, score
 from tailpipe.llm.training_order import permute, read_from, training_shards
 
 DOCUMENTS = "doc_id bigint, text string, source string, n bigint, size string, token string"
@@ -215,6 +215,57 @@ def test_urls(spark):
     assert url_filter.judge_urls(df.limit(0), rules).count() == 0
 
 
+def test_learned_url_rules_decide_and_are_pruned(spark):
+    """Made-up addresses: a listed rule allows a.com, and pages of other hosts under /shop/ are judged alike by what was learned."""
+    parts = [["host0:a", "path1:shop"], ["host0:a", "path1:shop", "path2:x"], ["host0:b", "path1:spam"], ["host0:a", "path1:spam"]]
+    examples = [(p, "block" if "path1:spam" in p else "allow") for p in parts for _ in range(10)] + [(["host0:b", "path1:shop"], "block")]
+    mined = url_filter.mine_rules(spark.createDataFrame(examples, "parts array<string>, verdict string"), min_support=0.01, min_confidence=0.6)
+    counted = {}
+    for size in range(1, 4):
+        for chosen in {c for p, _ in examples for c in itertools.combinations(sorted(p), size)}:
+            fitting = [v for p, v in examples if set(chosen) <= set(p)]
+            for verdict in ("allow", "block"):
+                confidence = fitting.count(verdict) / len(fitting)
+                if confidence >= 0.6 and confidence > sum(v == verdict for _, v in examples) / len(examples):
+                    counted[frozenset(chosen), verdict] = confidence
+    kept = {k: c for k, c in counted.items() if not any(o[0] < k[0] and o[1] == k[1] and d >= c for o, d in counted.items())}
+    assert {(p, v): round(c, 9) for p, v, c, _ in mined} == {k: round(c, 9) for k, c in kept.items()}
+    with pytest.raises(ValueError):
+        url_filter.mine_rules(spark.createDataFrame(examples, "parts array<string>, verdict string"), 0.01, 0.6, most_rules=1)
+    urls = [f"http://{h}/{p}/{i}" for h, p in (("a.com", "shop"), ("b.net", "spam")) for i in range(20)] + ["http://c.org/spam/1", "http://c.org/shop/1"]
+    rules = [url_filter.ListedRule("allow", "a.com"), url_filter.ListedRule("block", "b.net")]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    assert [r.verdict for r in url_filter.judge_urls(df, rules).orderBy("page_id").collect()][-2:] == ["block", "allow"]
+
+
+def test_matching_equals_a_search_word_by_word():
+    """The insults are invented words; exceptions shield what they name."""
+    rng = random.Random(6)
+    lexicon = Lexicon({" bad ": 2.0, " wors": 3.0, " vile ": 4.0}, frozenset({" bad luck ", " not vile "}))
+    strength = lexicon.matcher()
+    for _ in range(500):
+        said = rng.choices(["bad", "b\u0430d", "luck", "worst", "worse", "vile", "not", "fine", "ｂａｄ", "wörs"], k=rng.randint(1, 12))
+        folded, total = fold(" ".join(said)).split(), 0.0
+        for i, word in enumerate(folded):
+            before, after = folded[i - 1] if i else "", folded[i + 1] if i + 1 < len(folded) else ""
+            total += 2.0 * (word == "bad" and after != "luck") + 3.0 * word.startswith("wors") + 4.0 * (word == "vile" and before != "not")
+        assert strength(" ".join(said)) == pytest.approx(total / np.log2(9 + len(folded)))
+
+
+def test_labelled_texts_are_fetched_once(spark, documents):
+    labels = spark.createDataFrame([(3, 1), (4, 0), (6, 0), (7, None), (8, 2), (99, 1), (None, 1), (0, 1)], "doc_id bigint, toxic int")
+    found = labelled_texts(documents.unionByName(documents.filter("doc_id = 6")).drop("token"), labels).distinct().collect()
+    texts = {i: t or "" for i, t, *_ in odd_documents()}
+    assert sorted((r.text, r.toxic) for r in found) == sorted([(texts[3], 1), (texts[6], 0), ("", 1)])
+
+
+def test_own_lines_that_end_like_an_introduction_stay(spark):
+    """An invented message."""
+    text = "As my grandmother wrote:\nbring an umbrella.\n\nAnn wrote:\n\n> Rain?\nYes.\nBob wrote:"
+    body = quotations.link_quotations(spark.createDataFrame([(1, 1, text)], "message_id bigint, sent bigint, text string")).first().body
+    assert [line for line in body.split("\n") if line] == ["As my grandmother wrote:", "bring an umbrella.", "Yes.", "Bob wrote:"]
+
+
 def test_quotations(spark):
     """An invented exchange; the last message quotes a text that nobody sent."""
     mails = [
