@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, data_dir)``, with ``docs`` as read from Parquet
 files, and returns a DataFrame. Its result
 is written as Parquet to shared storage and read again by the next, so a lost
 executor or a failed stage never repeats the stages before it. All stages but
-the last keep the columns of the documents table.
+the last keep all columns of the documents table, whatever their names; helper
+columns take names that are free. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -25,44 +26,64 @@ from tailpipe.sources.tables import read_table
 FILE_ROWS = 36
 
 
-def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, which tells apart all rows, also those that share an id or have none.
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that tells apart all rows, also those that share an id or have none, and the key's name.
 
     It is the row's place in its file, so every scan of the files gives the same keys.
     """
+    key = free_name(docs, "row_key")
     paths = sorted(r.file_path for r in docs.select("_metadata.file_path").distinct().collect())
-    files = spark.createDataFrame(list(enumerate(paths)), "file_number bigint, numbered_path string")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("row_path"), F.col("_metadata.row_index").alias("row_index"))
-    return placed.join(F.broadcast(files), F.col("row_path") == F.col("numbered_path")).select(
-        *docs.columns, (F.shiftleft("file_number", FILE_ROWS) + F.col("row_index")).alias("row_key")
-    )
+    place = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.withColumn(key, place).alias("d")
+    files = F.broadcast(spark.createDataFrame(list(enumerate(paths)), "number bigint, path string").alias("f"))
+    number = F.shiftleft("f.number", FILE_ROWS) + F.col(f"d.{key}.row")
+    return placed.join(files, F.col(f"d.{key}.path") == F.col("f.path")).select(*(F.col(f"d.`{c}`") for c in docs.columns), number.alias(key)), key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
-    scored = score(docs, learned_lexicon(spark, docs, data_dir), output="toxicity_score")
-    return scored.filter(F.col("toxicity_score") < TOXIC_FROM).drop("toxicity_score")
+    """Documents whose toxicity score stays below the threshold; null and empty texts stay."""
+    name = free_name(docs, "toxicity_score")
+    scored = score(docs, learned_lexicon(spark, docs, data_dir), output=name)
+    return scored.filter(F.col(name) < TOXIC_FROM).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest id, rows without an id last."""
-    keyed = with_row_key(spark, docs)
-    groups = near_duplicates(keyed, words=5, percent=80, id_column="row_key").select("row_key", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, rows without an id last.
+
+    Null and empty texts are like no other and all stay.
+    """
+    keyed, key = with_row_key(spark, docs)
+    groups = near_duplicates(keyed, words=5, percent=80, id_column=key).select(F.col(key).alias("row"), "component_id")
+    ids = keyed.select(F.col(key).alias("of"), "doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(ids, F.col("row") == F.col("of")).groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select(F.col("first.row").alias(key)), key, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, with or without an id; repeats are repeated rows."""
-    keyed = with_row_key(spark, docs)
-    taken = mix(keyed, key_column="row_key").filter(F.col("copies") > 0).select("row_key", "copies")
-    repeated = keyed.join(taken, "row_key")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
+    """Documents as often as the mix takes them, with or without an id; repeats are repeated rows.
+
+    Null and empty texts have no words to take and go.
+    """
+    keyed, key = with_row_key(spark, docs)
+    taken = mix(keyed.select("doc_id", "text", "source", F.col(key).alias("row")), key_column="row").filter(F.col("copies") > 0)
+    repeated = taken.select(F.col("row").alias(key), F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")).select(key)
+    return keyed.join(repeated, key).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of all documents in training sequences of 2,048 tokens."""
+    """Pieces of all documents in training sequences of 2,048 tokens.
+
+    Null and empty texts give their end token alone; only ``doc_id`` and ``text`` are read.
+    """
     return pack(docs, vocabulary("word_bpe_49k.json"), capacity=2048, end_id=1)
 
 
