@@ -36,7 +36,9 @@ LOCAL_GRID_ROWS = 100_000
 DEFAULT_DENSITY_TOLERANCE = 1e-3
 
 
-def _join_group_table(facts: DataFrame, table: DataFrame, keys: Sequence[str], n_groups: int | None = None) -> DataFrame:
+def join_group_table(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], n_groups: int | None = None, how: str = "inner"
+) -> DataFrame:
     """Join fact rows to a one-row-per-group table on NULL-safe keys.
 
     The group table is broadcast when its row count is under a fixed limit;
@@ -48,14 +50,14 @@ def _join_group_table(facts: DataFrame, table: DataFrame, keys: Sequence[str], n
     if n_groups <= BROADCAST_ROW_LIMIT:
         t = F.broadcast(t)
     cond = [F.col(f"f.`{k}`").eqNullSafe(F.col(f"g.`{k}`")) for k in keys]
-    return facts.alias("f").join(t, cond, "inner")
+    return facts.alias("f").join(t, cond, how)
 
 
 def _quartiles(facts: DataFrame, by: Sequence[str], value: str, method: str, relative_error: float) -> DataFrame:
     return quantiles(facts, value, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"], method, relative_error)
 
 
-def _fences(q: DataFrame, by: Sequence[str], whis: float) -> DataFrame:
+def fences(q: DataFrame, by: Sequence[str], whis: float) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         *by,
@@ -84,16 +86,24 @@ def box_stats(
     """
     by = [by] if isinstance(by, str) else list(by)
     facts = facts.where(~is_missing(value))
-    fences = _fences(_quartiles(facts, by, value, method, relative_error), by, whis)
-    joined = _join_group_table(facts, fences, by)
+    limits = fences(_quartiles(facts, by, value, method, relative_error), by, whis)
+    joined = join_group_table(facts, limits, by)
     v = F.col(f"f.`{value}`")
     inside = v.between(F.col("g.fence_lo"), F.col("g.fence_hi"))
-    per_group = joined.groupBy(*[F.col(f"g.`{k}`").alias(k) for k in by]).agg(
-        F.min(F.when(inside, v)).alias("_in_lo"),
-        F.max(F.when(inside, v)).alias("_in_hi"),
-        F.count_if(~inside).alias("n_outliers"),
-    )
-    out = fences.alias("q").join(
+    per_group = joined.groupBy(*[F.col(f"g.`{k}`").alias(k) for k in by]).agg(*box_extremes(v, inside))
+    return box_table(limits, per_group, by)
+
+
+def box_extremes(v: Column, inside: Column, kept: Column | None = None) -> list[Column]:
+    """Aggregates behind whiskers and outliers: the extreme values ``inside`` the fences, and how many are outside."""
+    outside = ~inside if kept is None else kept & ~inside
+    inside = inside if kept is None else kept & inside
+    return [F.min(F.when(inside, v)).alias("_in_lo"), F.max(F.when(inside, v)).alias("_in_hi"), F.count_if(outside).alias("n_outliers")]
+
+
+def box_table(limits: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Box-plot statistics from ``fences`` and the ``box_extremes`` of each group."""
+    out = limits.alias("q").join(
         per_group.alias("p"), [F.col(f"q.`{k}`").eqNullSafe(F.col(f"p.`{k}`")) for k in by], "inner"
     )
     return out.select(
@@ -120,8 +130,8 @@ def box_outliers(
     """Every fact outside its group's box-plot fences (repeats stay)."""
     by = [by] if isinstance(by, str) else list(by)
     facts = facts.where(~is_missing(value))
-    fences = _fences(_quartiles(facts, by, value, method, relative_error), by, whis)
-    joined = _join_group_table(facts, fences, by)
+    limits = fences(_quartiles(facts, by, value, method, relative_error), by, whis)
+    joined = join_group_table(facts, limits, by)
     v = F.col(f"f.`{value}`")
     outside = (v < F.col("g.fence_lo")) | (v > F.col("g.fence_hi"))
     keep = list(columns) if columns is not None else facts.columns
@@ -136,6 +146,11 @@ def density_parameters(
     moments = facts.where(~is_missing(value)).groupBy(*by).agg(
         F.count(v).alias("n"), F.stddev_samp(v).alias("s"), F.min(v).alias("vmin"), F.max(v).alias("vmax")
     )
+    return density_grid_parameters(moments, by, points, cut)
+
+
+def density_grid_parameters(moments: DataFrame, by: Sequence[str], points: int = 100, cut: float = 2.0) -> DataFrame:
+    """``density_parameters`` from the moments of each group: ``n``, ``s``, ``vmin`` and ``vmax``."""
     usable = moments.where((F.col("n") >= 2) & (F.col("s") > 0))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     with_h = usable.withColumn("h", h)
@@ -200,20 +215,24 @@ def _kernel(x: Column, center: Column, h: Column) -> Column:
 
 
 def density_grid(
-    facts: DataFrame, by: Sequence[str] | str, value: str = "emissions", points: int = 100, cut: float = 2.0
+    facts: DataFrame, by: Sequence[str] | str, value: str = "emissions", points: int = 100, cut: float = 2.0,
+    moments: DataFrame | None = None,
 ) -> DataFrame:
     """Exact Gaussian kernel density per group: (group, i, x, density).
 
     Every fact is evaluated at the grid points within reach of its kernel
     (all of them on small groups, a few on large ones); the sums combine
     partially per task before a shuffle of at most groups x ``points`` rows.
+    ``moments`` (``n``, ``s``, ``vmin`` and ``vmax`` per group), if known, save a scan.
     """
     by = [by] if isinstance(by, str) else list(by)
     if points < 2:
         raise ValueError("need at least two grid points")
-    params, rows = settle(density_parameters(facts, by, value, points, cut))
+    params, rows = settle(
+        density_parameters(facts, by, value, points, cut) if moments is None else density_grid_parameters(moments, by, points, cut)
+    )
     narrow = facts.select(*by, value).where(~is_missing(value))
-    joined = _join_group_table(narrow, params, by, None if rows is None else len(rows))
+    joined = join_group_table(narrow, params, by, None if rows is None else len(rows))
     v = F.col(f"f.`{value}`")
     i = _grid_indices(v, F.col("g.a"), F.col("g.b"), F.col("g.h"), points).alias("i")
     expanded = joined.select(
@@ -264,7 +283,7 @@ def density_grid_binned(
     )
     params, rows = settle(params)
     n_groups = None if rows is None else len(rows)
-    joined = _join_group_table(facts.where(~is_missing(value)), params, by, n_groups)
+    joined = join_group_table(facts.where(~is_missing(value)), params, by, n_groups)
     v, vmin, w = F.col(f"f.`{value}`"), F.col("g.vmin"), F.col("g.w")
     pos = (v - vmin) / w
     j = F.floor(pos)
@@ -279,7 +298,7 @@ def density_grid_binned(
         ),
     )
     bins = split.groupBy(*by, "j").agg(F.sum("wt").alias("wt"))
-    binned = _join_group_table(bins, params, by, n_groups)
+    binned = join_group_table(bins, params, by, n_groups)
     center = F.col("g.vmin") + F.col("f.j") * F.col("g.w")
     expanded = binned.select(
         *[F.col(f"g.`{k}`").alias(k) for k in by],
@@ -301,7 +320,7 @@ def density_grid_binned(
     result = approx.drop("err")
     n_unconfirmed = unconfirmed.count()
     if n_unconfirmed > 0:
-        redo = _join_group_table(facts, unconfirmed, by, n_unconfirmed).select(
+        redo = join_group_table(facts, unconfirmed, by, n_unconfirmed).select(
             *[F.col(f"f.`{c}`").alias(c) for c in facts.columns]
         )
         exact = density_grid(redo, by, value, points, cut)

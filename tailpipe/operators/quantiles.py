@@ -65,6 +65,11 @@ def _bucket(position: Column, buckets: int) -> Column:
     return F.floor(clamped).cast("int")
 
 
+def log_bucket(v: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """The range of values, on a logarithmic scale over all doubles, that holds ``v``."""
+    return _bucket((_log_key(v) + _LOG_SPAN) / (2 * _LOG_SPAN) * buckets, buckets)
+
+
 def _cumulate(hist: DataFrame, range_keys: Sequence[str]) -> DataFrame:
     """Add counts before and through each bucket, per search range.
 
@@ -76,6 +81,11 @@ def _cumulate(hist: DataFrame, range_keys: Sequence[str]) -> DataFrame:
     return hist.withColumn("cum", F.sum("cnt").over(w)).withColumn("cum_before", F.col("cum") - F.col("cnt"))
 
 
+def _rows(values: DataFrame) -> Column:
+    """Counts rows, or adds up their weights where they have some."""
+    return F.sum("_w") if "_w" in values.columns else F.count(F.lit(1))
+
+
 def _keys_match(left: str, right: str, keys: Sequence[str]) -> list[Column]:
     return [F.col(f"{left}.`{k}`").eqNullSafe(F.col(f"{right}.`{k}`")) for k in keys]
 
@@ -112,9 +122,8 @@ def _first_pass(
 ) -> DataFrame:
     """Log-scale histogram, group sizes and the located bucket of every target rank."""
     v = F.col("_v")
-    position = (_log_key(v) + _LOG_SPAN) / (2 * _LOG_SPAN) * buckets
-    hist = values.groupBy(*keys, _bucket(position, buckets).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
+    hist = values.groupBy(*keys, log_bucket(v, buckets).alias("bucket")).agg(
+        _rows(values).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
     )
     # Group size from the same window partitioning as the running count: one shuffle.
     hist = _cumulate(hist, keys).withColumn("n", F.sum("cnt").over(Window.partitionBy(*keys)))
@@ -163,7 +172,7 @@ def _refine(values: DataFrame, active: DataFrame, keys: Sequence[str], buckets:
     )
     hist = joined.groupBy(
         *[F.col(f"v.`{k}`").alias(k) for k in keys], lo.alias("lo"), hi.alias("hi"), _bucket(position, buckets).alias("bucket")
-    ).agg(F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax"))
+    ).agg(_rows(values).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax"))
     hist = _cumulate(hist, range_keys)
     return _locate(active, hist, keys, range_keys, broadcast=small)
 
@@ -199,7 +208,7 @@ def _refine_literal(
         return cond
 
     rid = F.coalesce(*[F.when(in_range(kv, lo, hi), F.lit(i)) for i, (kv, lo, hi) in enumerate(ranges)])
-    tagged = values.select(v, rid.alias("_rid")).where(F.col("_rid").isNotNull())
+    tagged = values.select(*[F.col(c) for c in ("_v", "_w") if c in values.columns], rid.alias("_rid")).where(F.col("_rid").isNotNull())
 
     def pick(fn, dtype=None):
         picked = F.coalesce(*[F.when(F.col("_rid") == i, F.lit(fn(r))) for i, r in enumerate(ranges)])
@@ -208,7 +217,7 @@ def _refine_literal(
     lo, hi = pick(lambda r: r[1]), pick(lambda r: r[2])
     position = F.when(v >= hi, F.lit(float(buckets - 1))).when(v <= lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo) * buckets)
     hist = tagged.groupBy("_rid", _bucket(position, buckets).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
+        _rows(values).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
     )
     key_cols = [pick(lambda r, i=i: r[0][i], types[k]).alias(k) for i, k in enumerate(keys)]
     hist = hist.select(*key_cols, lo.alias("lo"), hi.alias("hi"), "bucket", "cnt", "bmin", "bmax")
@@ -224,6 +233,7 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
     interpolation: str = "linear",
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by``.
 
@@ -231,8 +241,9 @@ def exact_quantiles(
     the group keys, ``n`` and one double column per probability (named by
     ``names``, default ``q0``, ``q1``, ...). NULL group keys form their own group.
     ``interpolation='nearest'`` returns the order statistic nearest to rank
-    1 + (n-1)p instead of interpolating. Runs one Spark job per refinement
-    pass; the result is small.
+    1 + (n-1)p instead of interpolating. With ``weight``, a positive integer
+    column, each row counts as so many equal ones. Runs one Spark job per
+    refinement pass; the result is small.
     """
     if interpolation not in ("linear", "nearest"):
         raise ValueError("interpolation is 'linear' or 'nearest'")
@@ -243,7 +254,8 @@ def exact_quantiles(
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} outside [0, 1]")
     keys = list(by)
-    values = df.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{value}`").cast("double").alias("_v")).where(
+    weights = [] if weight is None else [F.col(f"`{weight}`").cast("bigint").alias("_w")]
+    values = df.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{value}`").cast("double").alias("_v"), *weights).where(
         ~is_missing("_v")
     )
     state, rows = _settle(_first_pass(values, keys, probabilities, buckets, interpolation == "nearest"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailpipe.functions.columns import round_half_up
@@ -30,26 +30,33 @@ SUMMARY_ORDER = {
 }
 
 
-def summary_cube(facts: DataFrame, value: str = "emissions", keep=None, present=None) -> DataFrame:
+def summary_cube(
+    facts: DataFrame, value: str = "emissions", keep=None, present=None, extra: Sequence[Column] = (), keys: Sequence[str] = CUBE_KEYS
+) -> DataFrame:
     """Per (year, pollutant, vehicle_type): row counts, and n, total, m2 of kept facts.
 
     ``keep`` is an optional boolean column naming the facts the statistics
     use; ``present`` marks non-missing values. Every row still counts towards
     ``n_rows`` (and ``n_present`` when present), so one scan also reports how
     many rows each cleaning step removed. The roll-ups ignore cells with n = 0.
+    ``extra`` are further aggregates, named by their aliases, from the same scan;
+    more ``keys`` keep several cubes apart in one table.
     """
     v = F.col(f"`{value}`")
     kept_v = v if keep is None else F.when(keep, v)
     present_count = F.count(v) if present is None else F.count_if(present)
-    cube = facts.groupBy(*CUBE_KEYS).agg(
+    cube = facts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         present_count.alias("n_present"),
         F.count(kept_v).alias("n"),
         F.sum(kept_v).alias("total"),
         F.var_samp(kept_v).alias("_var"),
+        *extra,
     )
     m2 = F.when(F.col("n") > 1, F.col("_var") * (F.col("n") - 1)).otherwise(F.lit(0.0))
-    return cube.select(*CUBE_KEYS, "n_rows", "n_present", "n", "total", m2.alias("m2"))
+    named = ("n_rows", "n_present", "n", "total", "_var")
+    others = [c for c in cube.columns if c not in keys and c not in named]
+    return cube.select(*keys, "n_rows", "n_present", "n", "total", m2.alias("m2"), *others)
 
 
 def cube_stage_counts(cube: DataFrame) -> DataFrame:

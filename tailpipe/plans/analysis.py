@@ -14,17 +14,19 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tailpipe.functions.columns import is_missing
-from tailpipe.operators.clean import pooled_bounds, quantile_bounds, trim_outliers
+from tailpipe.operators.brackets import trimmed_quantiles
+from tailpipe.operators.clean import pooled_bounds, quantile_bounds
+from tailpipe.operators.distribution import box_extremes, box_table, fences, join_group_table
 from tailpipe.operators.report import report_preview, report_totals
 from tailpipe.operators.reshape import normalize_types, to_long
-from tailpipe.operators.summary import cube_stage_counts, summaries, summary_cube
+from tailpipe.operators.summary import cube_stage_counts, rollup, summaries, summary_cube
 from tailpipe.plans.materialize import materialize
 from tailpipe.sources.schema import DECLARED_VEHICLES, TOTAL_VEHICLE
 from tailpipe.sources.sinks import csv_writers, parquet_writers, run_concurrently, table_writer
@@ -82,8 +84,11 @@ def clean_facts(
         return Cleaning(facts, present, present, None, keep=present_flag, by=by)
     bounds = quantile_bounds(present, value, lower, upper, method, relative_error, by)
     if by:
-        clean = trim_outliers(present, value, by=by, bounds=bounds)
-        return Cleaning(facts, present, clean, bounds, by=by)
+        # Facts keep their group's bounds beside them, so that one scan can count every stage.
+        marked = join_group_table(facts, bounds.select(*by, F.col("lower").alias("_lo"), F.col("upper").alias("_hi")), by, how="left")
+        marked = marked.select(*[F.col(f"f.`{c}`").alias(c) for c in facts.columns], "_lo", "_hi")
+        keep = F.coalesce(present_flag & F.col(f"`{value}`").between(F.col("_lo"), F.col("_hi")), F.lit(False))
+        return Cleaning(marked, present, marked.where(keep).drop("_lo", "_hi"), bounds, keep=keep, by=by)
     limits = pooled_bounds(bounds)
     if limits is None:
         keep = F.lit(False)
@@ -153,7 +158,13 @@ def analyze_facts(
     cleaning = clean_facts(
         facts, lower=lower, upper=upper, method=method, relative_error=relative_error, trim=trim
     )
-    cube = analysis_cube(cleaning)
+    return report_cube(analysis_cube(cleaning), out_dir, digits)
+
+
+def report_cube(
+    cube: DataFrame, out_dir: str | None = None, digits: int | None = 2, charts: Mapping[str, DataFrame] | None = None
+) -> AnalysisResult:
+    """Summaries and report figures of a cube; with ``out_dir``, all written side by side, ``charts`` included."""
     stages = cube_stage_counts(cube)
     tables = summaries(cube, digits)
     totals = report_totals(tables)
@@ -167,10 +178,44 @@ def analyze_facts(
         writes.update({f"{name}.parquet": w for name, w in parquet_writers(tables, out_dir).items()})
         for name, df in (("stage_counts", stages), ("report_totals", totals), ("report_preview", preview)):
             writes[name] = table_writer(df, os.path.join(out_dir, f"{name}.csv"), "csv", single_file=True)
+        for name, df in (charts or {}).items():
+            writes[f"chart {name}"] = table_writer(df, os.path.join(out_dir, "charts", name), single_file=True)
         paths = run_concurrently(writes)
     return AnalysisResult(tables, stages, totals, preview, paths)
 
 
+@dataclass
+class Distributions:
+    """A cube, the clean facts behind it, and distribution statistics that came from the same scans."""
+
+    cube: DataFrame
+    clean: DataFrame
+    box_stats: DataFrame
+    moments: DataFrame
+
+
+def clean_with_distributions(facts: DataFrame, value: str = "emissions", lower: float = 0.01, upper: float = 0.99) -> Distributions:
+    """Clean facts, their cube, box-plot statistics per pollutant and moments per year, in three scans.
+
+    Two scans find the trim bounds and each pollutant's quartiles together; the
+    third fills the cube and finds whiskers, outliers and ranges on the way.
+    """
+    by = ["pollutant"]
+    limits, quartiles = trimmed_quantiles(facts, value, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"], lower, upper)
+    v, present = F.col(f"`{value}`"), ~is_missing(value)
+    keep = F.lit(False) if limits is None else F.coalesce(present & v.between(*limits), F.lit(False))
+    boxes = materialize(fences(quartiles, by, 1.5))
+    marked = join_group_table(facts, boxes.select(*by, "fence_lo", "fence_hi"), by, how="left").select("f.*", "fence_lo", "fence_hi")
+    inside = v.between(F.col("fence_lo"), F.col("fence_hi"))
+    extra = [*box_extremes(v, inside, keep), F.min(F.when(keep, v)).alias("vmin"), F.max(F.when(keep, v)).alias("vmax")]
+    cube = materialize(summary_cube(marked, value, keep, present, extra))
+    kept = cube.where("n > 0")
+    extremes = kept.groupBy(*by).agg(F.min("_in_lo").alias("_in_lo"), F.max("_in_hi").alias("_in_hi"), F.sum("n_outliers").alias("n_outliers"))
+    ranges = kept.groupBy(F.col("year").alias("of")).agg(F.min("vmin").alias("vmin"), F.max("vmax").alias("vmax"))
+    moments = rollup(cube, ["year"]).join(ranges, F.col("year").eqNullSafe(F.col("of"))).select("year", "n", F.col("std").alias("s"), "vmin", "vmax")
+    return Distributions(cube, facts.where(keep), box_table(boxes, extremes, by), moments)
+
+
 def full_analysis(
     wide: DataFrame,
     out_dir: str | None = None,

@@ -359,3 +359,61 @@ SELECT pollutant, emissions_units, count(*) AS rows
 FROM link_emissions GROUP BY pollutant, emissions_units
 ORDER BY pollutant NULLS FIRST, rows DESC, emissions_units NULLS FIRST
 """
+
+
+# Questions about whole rows of the inventory ------------------------------------
+
+_VEHICLE_CELLS = r"""cells AS (
+  SELECT row_id, lower(regexp_replace(pollutant, '^\s+|\s+$', '', 'g')) AS pollutant, TOID,
+         CAST(regexp_extract(measure, '^Road_(.+)_([0-9]{4})$', 2) AS INTEGER) AS year,
+         replace(regexp_extract(measure, '^Road_(.+)_([0-9]{4})$', 1), '_', '-') AS vehicle_type,
+         CASE WHEN isfinite(cell) THEN cell END AS cell
+  FROM (SELECT *, row_number() OVER () AS row_id FROM link_emissions) UNPIVOT INCLUDE NULLS (cell FOR measure IN (COLUMNS('^Road_')))
+)"""
+
+RESTORE_MISSING_CELLS_SQL = _with(
+    _VEHICLE_CELLS,
+    """years AS (
+  SELECT row_id, year, max(cell) FILTER (vehicle_type = 'Total') AS total,
+         coalesce(sum(cell) FILTER (vehicle_type <> 'Total'), 0) AS known, count(cell) FILTER (vehicle_type <> 'Total') AS n
+  FROM cells GROUP BY row_id, year
+)""",
+    """rests AS (
+  SELECT row_id, year, CASE WHEN abs(total - known) <= 1e-9 * abs(total) THEN 0 WHEN total > known THEN total - known END AS rest
+  FROM years WHERE n = 14 AND total IS NOT NULL
+)""",
+) + """SELECT vehicle_type, pollutant, year, count(cell) AS delivered,
+       count(*) FILTER (cell IS NULL AND rest IS NOT NULL) AS restored, count(*) FILTER (cell IS NULL AND rest IS NULL) AS missing,
+       sum(cell) AS delivered_sum, sum(rest) FILTER (cell IS NULL) AS restored_sum
+FROM cells LEFT JOIN rests USING (row_id, year) WHERE vehicle_type <> 'Total' GROUP BY ALL
+"""
+
+DOUBLE_COUNTED_LINKS_SQL = r"""
+WITH named AS (
+  SELECT lower(regexp_replace(pollutant, '^\s+|\s+$', '', 'g')) AS pollutant,
+         list_distinct(list_filter(list_transform(string_split(TOID, ';'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                                   lambda x: x NOT IN ('', 'osgb0000000000000000'))) AS links,
+         [coalesce(CAST(CASE WHEN v = 0 THEN 0 ELSE v END AS VARCHAR), 'null') FOR v IN [*COLUMNS('^Road_')]] AS held
+  FROM link_emissions
+), single AS (SELECT pollutant, unnest(links) AS link, len(links) > 1 AS merged, held FROM named)
+SELECT pollutant, link, count(*) AS rows, count(*) FILTER (merged) AS merged, count(DISTINCT held) AS versions
+FROM single GROUP BY pollutant, link HAVING count(*) > 1
+"""
+
+EMISSION_CONCENTRATION_SQL = _with(
+    _VEHICLE_CELLS,
+    """means AS (
+  SELECT pollutant, year, TOID, avg(emissions) AS emissions
+  FROM (SELECT row_id, pollutant, year, TOID, sum(cell) AS emissions FROM cells
+        WHERE vehicle_type <> 'Total' AND TOID <> 'osgb0000000000000000' GROUP BY ALL)
+  WHERE emissions IS NOT NULL GROUP BY ALL
+)""",
+    """ranked AS (
+  SELECT pollutant, year, emissions, row_number() OVER (PARTITION BY pollutant, year ORDER BY emissions DESC) AS place,
+         count(*) OVER (PARTITION BY pollutant, year) AS n, sum(emissions) OVER (PARTITION BY pollutant, year) AS total
+  FROM means
+)""",
+) + """SELECT pollutant, year, CAST(top_pct AS INTEGER) AS top_pct, CAST((any_value(n) * top_pct + 99) // 100 AS BIGINT) AS links,
+       sum(emissions) AS emissions, CASE WHEN any_value(total) <> 0 THEN 100 * sum(emissions) / any_value(total) END AS share_pct
+FROM ranked, range(1, 101) t(top_pct) WHERE place <= (n * top_pct + 99) // 100 GROUP BY pollutant, year, top_pct
+"""

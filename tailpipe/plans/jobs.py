@@ -13,6 +13,7 @@ to the exact pooled 1st..99th percentile range before summarising.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,17 @@ from tailpipe.operators.reshape import normalize_types as normalize
 from tailpipe.operators.reshape import select_measures as select_prefixed
 from tailpipe.operators.reshape import to_long
 from tailpipe.operators.reshape import unpivot_long as unpivot
+from tailpipe.plans import deliveries
 from tailpipe.plans.analysis import (
     analysis_cube,
+    clean_facts as clean_facts_of,
     clean_wide,
+    clean_with_distributions,
     declared_schema_analysis,
     full_analysis as run_full_analysis,
     long_table_analysis,
+    report_cube,
+    wide_facts,
 )
 from tailpipe.plans.materialize import run_output_dir
 from tailpipe.sources import sinks
@@ -426,14 +432,19 @@ CHARTS = (
 )
 
 
-def chart_tables(clean: DataFrame, cube: DataFrame) -> dict[str, DataFrame]:
-    """The data behind the eight charts of the analysis, by chart name."""
+def chart_tables(
+    clean: DataFrame, cube: DataFrame, box_stats: DataFrame | None = None, moments: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The data behind the eight charts of the analysis, by chart name.
+
+    Box-plot statistics and the yearly moments save scans where they are known.
+    """
     return {
         "pollutant_trends": _pollutant_trends(cube),
         "pivot_vehicle_year": _pivot_vehicle_year(cube),
-        "box_stats": distribution.box_stats(clean, "pollutant"),
+        "box_stats": distribution.box_stats(clean, "pollutant") if box_stats is None else box_stats,
         "pivot_vehicle_pollutant": _pivot_vehicle_pollutant(cube),
-        "density_grid": distribution.density_grid(clean, "year"),
+        "density_grid": distribution.density_grid(clean, "year", moments=moments),
         "vehicle_share": compare.contribution_share(_vehicle_totals(cube), "vehicle_type"),
         "top_vehicle_trends": _top_vehicle_trends(cube),
         "pivot_year_pollutant": _pivot_year_pollutant(cube),
@@ -454,6 +465,55 @@ def chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.createDataFrame(counts, "chart int, name string, rows bigint").orderBy("chart")
 
 
+# What each chart plots: its series, its horizontal axis and its values; a list names the columns that are values.
+CHART_AXES = {
+    "pollutant_trends": ("pollutant", "year", "sum"),
+    "pivot_vehicle_year": ("column", "vehicle_type", [str(y) for y in YEAR_COLUMNS]),
+    "box_stats": ("pollutant", "column", ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]),
+    "pivot_vehicle_pollutant": ("column", "vehicle_type", list(POLLUTANT_COLUMNS)),
+    "density_grid": ("year", "i", "density"),
+    "vehicle_share": (None, "vehicle_type", "share_pct"),
+    "top_vehicle_trends": ("vehicle_type", "year", "sum"),
+    "pivot_year_pollutant": ("year", "column", list(POLLUTANT_COLUMNS)),
+}
+
+
+def charted_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value of the charts as (chart, series, x, value); empty cells of cross-tabs give no row."""
+    parts = []
+    for chart, name in CHARTS:
+        (series, x, value), table = CHART_AXES[name], tables[name]
+        if isinstance(value, list):
+            ids = [c for c in (series, x) if c != "column"]
+            cells = [F.col(f"`{c}`").cast("double").alias(c) for c in value]
+            table, value = table.unpivot(ids, cells, "column", "value"), "value"
+            if name.startswith("pivot_"):
+                table = table.where("value IS NOT NULL")
+        parts.append(
+            table.select(
+                F.lit(chart).alias("chart"),
+                (F.lit(None) if series is None else F.col(series)).cast("string").alias("series"),
+                F.col(x).cast("string").alias("x"),
+                F.col(value).cast("double").alias("value"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def full_analysis_with_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis and the data of its eight charts from one cleaning; returns every charted value.
+
+    Four scans of the links do what ``full_analysis`` and ``chart_data`` need
+    more than ten for: two find the trim bounds and the quartiles together, one
+    fills the cube and finds whiskers and ranges, one computes the densities.
+    """
+    out_dir = out_dir or run_output_dir(spark, "charted-analysis")
+    found = clean_with_distributions(wide_facts(_links(spark, data_dir)))
+    tables = chart_tables(found.clean, found.cube, found.box_stats, found.moments)
+    result = report_cube(found.cube, out_dir, charts=tables)
+    return charted_values({name: sinks.read_parquet(spark, result.paths[f"chart {name}"]) for name in tables})
+
+
 # Questions about single links, projections and the source's own totals
 
 
@@ -465,7 +525,9 @@ def link_hotspots(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame
 def projected_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each vehicle type's emissions from the base year to each projection, over the same links."""
     bounds = quantile_bounds(spark, data_dir).first()
-    return links.projected_change(_links(spark, data_dir), bounds.lower, bounds.upper)
+    limits = (0.0, 0.0) if bounds is None else (bounds.lower, bounds.upper)
+    found = links.projected_change(_links(spark, data_dir), *limits)
+    return found.limit(0) if bounds is None else found
 
 
 def total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,6 +535,24 @@ def total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.total_reconciliation(_links(spark, data_dir))
 
 
+def restore_missing_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restore vehicle cells that follow from the source's ``Total``, write the repaired inventory and report what that recovers."""
+    wide = _links(spark, data_dir)
+    out_dir = out_dir or run_output_dir(spark, "restored-cells")
+    sinks.write_table(links.restore_cells(wide), f"{out_dir}/link_emissions")
+    return links.restoration_report(wide)
+
+
+def double_counted_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road links that several rows name for one pollutant, as copies, revisions or parts of merged links."""
+    return links.double_counted_links(_links(spark, data_dir))
+
+
+def emission_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each pollutant's yearly emissions that the top 1 to 100 percent of links emit."""
+    return links.emission_concentration(_links(spark, data_dir))
+
+
 # Spreadsheet deliveries
 
 
@@ -524,6 +604,51 @@ def workbook_full_analysis(spark: SparkSession, data_dir: str, out_dir: str | No
     return sinks.read_parquet(spark, result.paths["vehicle.parquet"])
 
 
+def _landed_sheets(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of all conforming sheets and the quarantine list, from workbooks decoded once into ``out_dir``."""
+    from tailpipe.sources.workbooks import decode_workbooks, quarantine_of, rows_of
+
+    landed = sinks.write_table(decode_workbooks(files, sheet=None), f"{out_dir}/decoded", "parquet")
+    decoded = sinks.read_parquet(files.sparkSession, landed)
+    return rows_of(decoded), quarantine_of(decoded)
+
+
+def all_deliveries_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One temporal summary of wide rows, long rows and all workbook sheets together.
+
+    Labels are made alike, the source's totals left out, and all facts trimmed
+    to one exact pooled range. Writes the summary as CSV and Parquet and the
+    quarantine list, and reports the rows loaded and left after cleaning.
+    """
+    out_dir = out_dir or run_output_dir(spark, "all-deliveries")
+    rows, quarantine = _landed_sheets(_workbook_files(spark, data_dir), out_dir)
+    sinks.write_table(quarantine, f"{out_dir}/quarantine", "parquet", single_file=True)
+    facts = deliveries.delivered_facts([_links(spark, data_dir), rows], read_table(spark, data_dir, LONG))
+    cube = analysis_cube(clean_facts_of(facts))
+    for row in summary.cube_stage_counts(cube).collect():
+        log.info("stage %s: %d rows", row["stage"], row["rows"])
+    found = {"temporal": deliveries.counted_summary(cube)}
+    sinks.write_csv(found, out_dir)
+    return sinks.read_parquet(spark, sinks.write_parquet(found, out_dir)["temporal"])
+
+
+def monthly_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The temporal summary as released each month, while workbook deliveries land, late ones included.
+
+    The files are read as a stream and decoded once. Each release's four
+    summaries are published together, next to the rows and the quarantine list.
+    """
+    from tailpipe.streaming.landing import file_table_stream, read_ingested, start_ingest
+
+    out_dir = out_dir or run_output_dir(spark, "monthly-releases")
+    files = _workbook_files(spark, data_dir)
+    stream = file_table_stream(spark, data_dir, WORKBOOKS, files.schema)
+    start_ingest(stream, out_dir, f"{out_dir}/_checkpoint", sheet=None, available_now=True).awaitTermination()
+    months = files.select(F.col("path").alias("file"), F.trunc(F.to_utc_timestamp("modification_time", F.current_timezone()), "month").alias("landed"))
+    rows = read_ingested(spark, out_dir).join(months, F.col("path") == F.col("file"))
+    return deliveries.monthly_releases(rows, months, f"{out_dir}/releases")
+
+
 def workbook_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the workbook table as a stream; return the rows landed so far.
 

@@ -52,6 +52,9 @@ CASES = [
     (jobs.temporal_summary_untrimmed, sql.TEMPORAL_SUMMARY_UNTRIMMED_SQL),
     (jobs.vehicle_summary_including_total, sql.VEHICLE_SUMMARY_INCLUDING_TOTAL_SQL),
     (jobs.pollutant_units_check, sql.POLLUTANT_UNITS_CHECK_SQL),
+    (jobs.restore_missing_cells, sql.RESTORE_MISSING_CELLS_SQL),
+    (jobs.double_counted_links, sql.DOUBLE_COUNTED_LINKS_SQL),
+    (jobs.emission_concentration, sql.EMISSION_CONCENTRATION_SQL),
 ]
 
 # Fewer cases on the odd copy (nulls, repeated rows and keys), where the
@@ -70,6 +73,9 @@ ODD_CASES = {
     "pivot_vehicle_pollutant",
     "stage_counts",
     "pollutant_units_check",
+    "restore_missing_cells",
+    "double_counted_links",
+    "emission_concentration",
 }
 
 
