@@ -81,8 +81,9 @@ def box_stats(
     """One row per group: n, q1, median, q3, whisker_lo, whisker_hi, n_outliers.
 
     ``method='approx'`` takes quartiles from the sketch (rank error within
-    ``relative_error * n``); whiskers and outlier counts then follow exactly
-    from those quartiles. Missing values are ignored.
+    ``relative_error * n``), ``method='nearest'`` takes the values nearest to
+    them, by one search for groups of any size; whiskers and outlier counts then
+    follow exactly from those quartiles. Missing values are ignored.
     """
     by = [by] if isinstance(by, str) else list(by)
     facts = facts.where(~is_missing(value))

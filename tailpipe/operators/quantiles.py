@@ -365,9 +365,9 @@ def quantiles(
     method: str = "exact",
     relative_error: float = 1e-4,
 ) -> DataFrame:
-    """Dispatch to ``exact_quantiles`` or ``approx_quantiles``."""
-    if method == "exact":
-        return exact_quantiles(df, value, probabilities, by, names)
+    """Quantiles by ``method``: 'exact' interpolates, 'nearest' gives a value of the group, 'approx' takes one sketch pass."""
+    if method in ("exact", "nearest"):
+        return exact_quantiles(df, value, probabilities, by, names, interpolation="linear" if method == "exact" else method)
     if method == "approx":
         return approx_quantiles(df, value, probabilities, by, names, relative_error)
-    raise ValueError(f"unknown method {method!r}; use 'exact' or 'approx'")
+    raise ValueError(f"unknown method {method!r}; use 'exact', 'nearest' or 'approx'")

@@ -13,6 +13,7 @@ to the exact pooled 1st..99th percentile range before summarising.
 from __future__ import annotations
 
 import logging
+import threading
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,15 +148,18 @@ def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports the rows loaded (wide rows times measures, from the Parquet row
     count), left after dropping missing values (known from the bound passes)
-    and kept by the trim.
+    and kept by the trim; the last are counted while the caller computes the
+    facts, so no report costs a scan.
     """
     wide = _links(spark, data_dir)
     cleaning = clean_wide(wide)
     measures = len([c for c in wide.columns if c.startswith("Road_") and not c.startswith("Road_Total_")])
     log.info("stage loaded: %d rows", wide.count() * measures)
     log.info("stage non_missing: %d rows", cleaning.non_missing_count())
-    log.info("stage trimmed: %d rows", cleaning.clean.count())
-    return cleaning.clean.select(*FACT_OUTPUT)
+    clean, observation = cleaning.observed_clean()
+    if log.isEnabledFor(logging.INFO):
+        threading.Thread(target=lambda: log.info("stage trimmed: %d rows", observation.get["trimmed"]), daemon=True).start()
+    return clean.select(*FACT_OUTPUT)
 
 
 def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,9 +332,6 @@ def pivot_year_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OUTLIER_COLUMNS = ("TOID", "pollutant", "year", "vehicle_type", "emissions")
 
-# Relative rank error promised by the approximate box statistics.
-APPROX_BOX_ERROR = 1e-4
-
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot statistics of clean facts per pollutant."""
@@ -348,10 +349,8 @@ def box_stats_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot statistics per pollutant from sketch quartiles."""
-    return distribution.box_stats(
-        _clean(spark, data_dir), "pollutant", method="approx", relative_error=APPROX_BOX_ERROR
-    )
+    """Box-plot statistics per pollutant whose quartiles are values of the pollutant, each nearest to its rank."""
+    return distribution.box_stats(_clean(spark, data_dir), "pollutant", method="nearest")
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

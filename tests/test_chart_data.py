@@ -1,6 +1,7 @@
 """The chart tables equal the standalone jobs that define them."""
 
 import os
+import time
 
 from tailpipe.operators.summary import cube_stage_counts
 from tailpipe.plans import jobs
@@ -41,3 +42,14 @@ def test_stage_counts_after_a_trim_by_pollutant(spark, data_root):
     assert counts[0]["loaded"] == counts[1]["loaded"] == wide.count() * 45
     assert counts[0]["non_missing"] == counts[1]["non_missing"] < counts[1]["loaded"]
     assert counts[1]["trimmed"] == own.clean.count() < counts[1]["non_missing"]
+
+
+def test_clean_facts_report_their_counts(spark, data_root, caplog):
+    caplog.set_level("INFO", logger="tailpipe")
+    found = jobs.clean_facts(spark, os.path.join(data_root, "odd"))
+    rows = len(found.collect())
+    for _ in range(100):
+        if any("trimmed" in m for m in caplog.messages):
+            break
+        time.sleep(0.1)
+    assert f"stage trimmed: {rows} rows" in caplog.messages
