@@ -228,19 +228,25 @@ def _fit(texts: DataFrame, lexicon: Lexicon) -> Lexicon:
                 ["strength", "toxic"],
             )
 
-    rows = VectorAssembler(inputCols=["strength"], outputCol="features").transform(
-        texts.mapInArrow(strengths, "strength double, toxic int")
-    )
+    # A pair of numbers for each text of the sample; fitting on them alone leaves nothing of the texts behind.
+    pairs = sorted(map(tuple, texts.mapInArrow(strengths, "strength double, toxic int").collect()), reverse=True)
+    rows = VectorAssembler(inputCols=["strength"], outputCol="features").transform(texts.sparkSession.createDataFrame(pairs, "strength double, toxic int"))
     model = LogisticRegression(labelCol="toxic", regParam=1e-4, maxIter=30).fit(rows)
     slope = float(model.coefficients[0])
     if slope <= 0:
         return Lexicon(lexicon.weights, lexicon.exceptions)
-    # One row for each of at most about a thousand thresholds; the best one moves half-way to the next below it.
-    thresholds = sorted((r["threshold"], r["F-Measure"]) for r in model.summary.fMeasureByThreshold.collect())
-    best = max(range(len(thresholds)), key=lambda i: thresholds[i][1])
-    odds = [math.log(p / (1 - p)) for p in (min(max(thresholds[i][0], 1e-12), 1 - 1e-12) for i in (best, max(0, best - 1)))]
-    shift = math.log(DECIDED / (1 - DECIDED)) - sum(odds) / 2
-    return Lexicon(lexicon.weights, lexicon.exceptions, float(model.intercept) + shift, slope)
+    return Lexicon(lexicon.weights, lexicon.exceptions, math.log(DECIDED / (1 - DECIDED)) - slope * _best_cut(pairs), slope)
+
+
+def _best_cut(pairs: list[tuple[float, int]]) -> float:
+    """The strength from which texts count as toxic with the best F-measure, half-way to the next lower one; ``pairs`` fall."""
+    toxic, caught, best, cut = sum(y for _, y in pairs), 0, -1.0, 0.0
+    for i, (strength, y) in enumerate(pairs):
+        caught += y
+        following = pairs[i + 1][0] if i + 1 < len(pairs) else strength
+        if following < strength and 2 * caught / (i + 1 + toxic) > best:
+            best, cut = 2 * caught / (i + 1 + toxic), (strength + following) / 2
+    return cut
 
 
 def score(documents: DataFrame, lexicon: Lexicon, text_column: str = "text", output: str = "score") -> DataFrame:
