@@ -7,11 +7,13 @@ power of four, walked until it lands below N, sends each number to its slot.
 Every slot is used once, and the key alone fixes the order.
 
 A shard holds a run of slots as one block of bytes; slot ``s`` begins at
-``(s - first_slot) * stride``. A reader that resumes at any slot skips to it.
+``(s - first_slot) * stride``. Shards are written by ranges of slots, so a reader
+that resumes at any slot opens the files from there on and skips to it.
 """
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
@@ -22,10 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tailpipe.llm.tokenizing import TextEncoder, Vocabulary
 
 ROUNDS = 4
+#: Most files that shards are written to; beyond, files grow.
+MOST_FILES = 20_000
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -74,18 +79,39 @@ def _sequences(vocabulary: Vocabulary, length: int, end_id: int, width: int):
     return run
 
 
-def _join_blocks(shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("slot")
-    return pa.table(
-        {
-            "shard": shard["shard"][:1],
-            "first_slot": shard["slot"][:1],
-            "sequences": pa.array([len(shard)], pa.int64()),
-            "docs": pa.array([shard["doc"].to_pylist()], pa.list_(shard["doc"].type)),
-            "starts": pa.array([shard["start"].to_pylist()], pa.list_(pa.int64())),
-            "tokens": pa.array([b"".join(shard["tokens"].to_pylist())], pa.binary()),
-        }
-    )
+def _join_blocks(shard_sequences: int, schema: pa.Schema):
+    """Rows sorted by slot to one row per shard; holds one shard at a time."""
+
+    def shard(rows: pa.Table) -> pa.RecordBatch:
+        first = rows["slot"][0].as_py()
+        return pa.record_batch(
+            [
+                pa.array([first // shard_sequences], pa.int64()),
+                pa.array([first], pa.int64()),
+                pa.array([len(rows)], pa.int64()),
+                pa.array([rows["doc"].to_pylist()], schema.field("docs").type),
+                pa.array([rows["start"].to_pylist()], pa.list_(pa.int64())),
+                pa.array([b"".join(rows["tokens"].to_pylist())], pa.binary()),
+                pa.array([rows["ends_before"][0].as_py()], pa.int64()),
+            ],
+            schema=schema,
+        )
+
+    def run(batches):
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            while len(batch):
+                # Slots have no gaps, so the rows left of a shard follow from the first one's slot.
+                rest = shard_sequences - batch["slot"][0].as_py() % shard_sequences
+                held.append(batch[:rest])
+                batch = batch[rest:]
+                if held[-1]["slot"][-1].as_py() % shard_sequences == shard_sequences - 1:
+                    yield shard(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield shard(pa.Table.from_batches(held))
+
+    return run
 
 
 def training_shards(
@@ -97,6 +123,7 @@ def training_shards(
     end_id: int = 50256,
     width: int = 2,
     shard_sequences: int = 2048,
+    file_shards: int = 64,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -104,13 +131,18 @@ def training_shards(
 
     Each document is encoded, closed with ``end_id`` and cut into sequences of
     ``length`` tokens; the last is filled up with ``end_id``. Tokens are unsigned
-    little-endian integers of ``width`` bytes. Returns one row per shard:
-    ``shard``, ``first_slot``, ``sequences``, the document and the first token of
-    each sequence (``docs``, ``starts``) and the block ``tokens``.
+    little-endian integers of ``width`` bytes. Shards are written to the folder
+    ``shards`` of ``work_dir``, a new folder on storage that all executors share,
+    and returned as read from there, one row each: ``shard``, ``first_slot``,
+    ``sequences``, the document and the first token of each sequence (``docs``,
+    ``starts``), the block ``tokens``, and ``ends_before``, the slot after the
+    last one of its file. Later sessions read the same folder with Spark.
+
+    A task writes the ``file_shards`` shards of one range of slots (more, if
+    there would be over ``MOST_FILES`` files), in order, to a folder of their own.
 
     Null and empty texts give one sequence of end tokens, repeated rows one set
-    of sequences each, an empty table no shard. Encoded sequences are written
-    once to ``work_dir``, a new folder on storage that all executors share.
+    of sequences each, an empty table no shard.
     """
     spark = documents.sparkSession
     encoded = os.path.join(work_dir, "sequences")
@@ -134,6 +166,8 @@ def training_shards(
         n += count
     firsts = spark.createDataFrame(list(before.items()), "of int, first bigint")
 
+    range_slots = shard_sequences * max(file_shards, math.ceil(n / shard_sequences / MOST_FILES))
+
     @pandas_udf("bigint")
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), n, key))
@@ -141,22 +175,34 @@ def training_shards(
     placed = (
         sequences.join(F.broadcast(firsts), F.col("task") == F.col("of"))
         .select(slot(F.col("first") + F.col("place")).alias("slot"), "doc", "start", "tokens")
-        .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
+        .withColumn("range", F.floor(F.col("slot") / range_slots).cast("int"))
+        .withColumn("ends_before", (F.col("range") + 1) * F.lit(range_slots).cast("long"))
     )
-    doc = T.ArrayType(schema["doc"].dataType)
     out = T.StructType(
         [T.StructField(c, T.LongType()) for c in ("shard", "first_slot", "sequences")]
-        + [T.StructField("docs", doc), T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("tokens", T.BinaryType())]
+        + [T.StructField("docs", T.ArrayType(schema["doc"].dataType)), T.StructField("starts", T.ArrayType(T.LongType()))]
+        + [T.StructField("tokens", T.BinaryType()), T.StructField("ends_before", T.LongType())]
     )
-    return placed.groupBy("shard").applyInArrow(_join_blocks, out)
+    shards = os.path.join(work_dir, "shards")
+    (
+        placed.repartitionById(max(1, math.ceil(n / range_slots)), "range")
+        .sortWithinPartitions("slot")
+        .mapInArrow(_join_blocks(shard_sequences, to_arrow_schema(out)), out)
+        .write.partitionBy("ends_before")
+        .parquet(shards)
+    )
+    return spark.read.schema(out).parquet(shards)
 
 
 def read_from(shards: DataFrame, slot: int, length: int = 512, width: int = 2) -> DataFrame:
-    """Sequences from ``slot`` on, one row each (``slot``, ``tokens``), in training order."""
+    """Sequences from ``slot`` on, one row each (``slot``, ``tokens``), in training order.
+
+    Only files that hold such sequences are opened.
+    """
     place = F.explode(F.sequence(F.lit(0).cast("long"), F.col("sequences") - 1))
     stride = length * width
     return (
-        shards.filter(F.col("first_slot") + F.col("sequences") > slot)
+        shards.filter((F.col("ends_before") > slot) & (F.col("first_slot") + F.col("sequences") > slot))
         .select("first_slot", "tokens", place.alias("place"))
         .select(
             (F.col("first_slot") + F.col("place")).alias("slot"),

@@ -182,10 +182,10 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
-def test_shards_hold_every_sequence_once(documents, empty, scratch):
+def test_shards_hold_every_sequence_once(spark, documents, empty, scratch):
     v = vocabulary("byte_bpe_50k.json")
     assert all(sorted(permute(np.arange(n), n, 3)) == list(range(n)) for n in (1, 2, 5, 1000))
-    shards = training_shards(documents, v, os.path.join(scratch, "a"), key=1, length=64, shard_sequences=100).persist()
+    shards = training_shards(documents, v, os.path.join(scratch, "a"), key=1, length=64, shard_sequences=100, file_shards=2)
     encoder, got = TextEncoder(v), {}
     for r in shards.collect():
         for k, (doc, start) in enumerate(zip(r.docs, r.starts)):
@@ -195,7 +195,14 @@ def test_shards_hold_every_sequence_once(documents, empty, scratch):
         own = np.frombuffer(encoder.ids(text), np.uint32)
         assert (ids[: len(own)] == own).all() and (ids[len(own) :] == 50256).all() and len(ids) > len(own)
     n = sum(map(len, got.values()))
-    assert [r.slot for r in read_from(shards, 150, length=64).collect()] == list(range(150, n))
+    assert [(r.first_slot, r.sequences) for r in shards.orderBy("shard").collect()] == [(s, min(100, n - s)) for s in range(0, n, 100)]
+    # A later run resumes from the written files and opens only those from its slot on.
+    written = spark.read.parquet(os.path.join(scratch, "a", "shards"))
+    whole = [bytes(r.tokens) for r in read_from(written, 0, length=64).collect()]
+    resumed = read_from(written, 450, length=64)
+    assert [(r.slot, bytes(r.tokens)) for r in resumed.collect()] == list(enumerate(whole))[450:] and len(whole) == n
+    opened = written.filter("ends_before > 450").select(F.input_file_name().alias("file")).distinct().count()
+    assert opened == -(-n // 200) - 2 and "PartitionFilters: [isnotnull(ends_before" in resumed._jdf.queryExecution().toString()
     assert training_shards(empty, v, os.path.join(scratch, "b")).count() == 0
 
 
