@@ -51,11 +51,22 @@ def split_levels(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in passages]
 
 
-def digest(passages: list[tuple[int, str]]) -> bytes | None:
-    """Identifies passages up to case, white space and attribution lines; None if nothing is left."""
+def introduces(line: str) -> bool:
+    """Whether the line only says who wrote the quotation below it."""
+    return line.rstrip().endswith(":") and ATTRIBUTION.match(line) is not None
+
+
+def plain_lines(passages: list[tuple[int, str]]) -> list[tuple[int, list[str]]]:
+    """The passages' lines up to case and white space; empty where a line has no words or introduces a quotation."""
+    plain = lambda line: "" if introduces(line) else " ".join(line.lower().split())
+    return [(level, [plain(line) for line in text.split("\n")]) for level, text in passages]
+
+
+def digest(passages: list[tuple[int, list[str]]]) -> bytes | None:
+    """Identifies passages of plain lines; None if no words are left."""
     parts, before = [], None
-    for level, text in passages:
-        words = " ".join(w for line in text.split("\n") if not ATTRIBUTION.match(line) for w in line.lower().split())
+    for level, lines in passages:
+        words = " ".join(filter(None, lines))
         if words:
             # Passages of one level that nothing else separates read as one.
             if level == before:
@@ -66,27 +77,26 @@ def digest(passages: list[tuple[int, str]]) -> bytes | None:
     return hashlib.sha256("\n".join(parts).encode("utf-8", "surrogatepass")).digest() if parts else None
 
 
-def cut_digests(passages: list[tuple[int, str]]) -> list[bytes]:
+def cut_digests(passages: list[tuple[int, list[str]]]) -> list[bytes]:
     """Digests of a message as replies may quote it: its own words, and these with one more level of quotations each."""
     depths = range(1, max((level for level, _ in passages), default=0) + 2)
-    cuts = (digest([(level, text) for level, text in passages if level < depth]) for depth in depths)
+    cuts = (digest([(level, lines) for level, lines in passages if level < depth]) for depth in depths)
     return list(dict.fromkeys(c for c in cuts if c))
 
 
-def parts(passages: list[tuple[int, str]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+def parts(passages: list[tuple[int, list[str]]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Lines and paragraphs of the passages, each as (level, hash of level and words), without repeats."""
-    lines, paragraphs = {}, {}
-    for level, text in passages:
+    found, paragraphs = {}, {}
+    for level, lines in passages:
         paragraph: list[str] = []
-        for line in [*text.split("\n"), ""]:
-            words = "" if ATTRIBUTION.match(line) else " ".join(line.lower().split())
+        for words in [*lines, ""]:
             if words:
                 paragraph.append(words)
-                lines[level, _number(level, words)] = None
+                found[level, _number(level, words)] = None
             elif paragraph:
                 paragraphs[level, _number(level, " ".join(paragraph))] = None
                 paragraph = []
-    return list(lines), list(paragraphs)
+    return list(found), list(paragraphs)
 
 
 def _number(level: int, words: str) -> int:
@@ -101,7 +111,7 @@ def own_lines(passages: list[tuple[int, str]]) -> list[str]:
         if level == 0:
             said = text.split("\n")
             last = max((i for i, line in enumerate(said) if line.strip()), default=0)
-            if following and ATTRIBUTION.match(said[last]):
+            if following and introduces(said[last]):
                 del said[last]
             lines += said
     return lines
@@ -113,7 +123,8 @@ def _parse(batches):
         for text in batch.column("text"):
             passages = split_levels(text.as_py())
             own = "\n".join(own_lines(passages))
-            quoted = [(level - 1, t) for level, t in passages if level]
+            passages = plain_lines(passages)
+            quoted = [(level - 1, lines) for level, lines in passages if level]
             held: list[set[int]] = [set() for _ in range(max((level for level, _ in passages), default=0) + 1)]
             for level, part in itertools.chain(*parts(passages)):
                 held[level].add(part)
@@ -122,7 +133,7 @@ def _parse(batches):
                 own.strip(),
                 cut_digests(passages),
                 digest(quoted),
-                digest([(0, "\n".join(t for level, t in quoted if level == 0))]),
+                digest([(0, [line for level, lines in quoted if level == 0 for line in lines])]),
                 [sorted(level) for level in held],
                 quoted_lines,
                 quoted_paragraphs,
@@ -146,15 +157,22 @@ def _partly_quoted(parsed: DataFrame, replies: DataFrame) -> DataFrame:
             F.array_union("quoted_lines", "quoted_paragraphs").alias("asked"),
         )
     )
-    # Messages alike down to a level are one original for replies that quote no deeper.
+    # Messages alike down to a level are one original for replies that quote no deeper. They are told apart by
+    # digests; lists of parts are moved once a message, down to the deepest level at which it is the original.
     wanted = asking.select(F.explode("asked").alias("part")).distinct()
-    alike = (
+    down_to = F.slice("parts", F.lit(1), F.col("levels"))
+    deepest = (
         parsed.select(F.struct("sent", "id").alias("original"), "parts", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("levels"))
-        .groupBy("levels", F.slice("parts", F.lit(1), F.col("levels")).alias("held"))
+        .select("original", "levels", F.xxhash64(down_to).alias("a"), F.xxhash64(F.lit("b"), down_to).alias("b"))
+        .groupBy("levels", "a", "b")
         .agg(F.min("original").alias("original"))
+        .groupBy("original")
+        .agg(F.max("levels").alias("levels"))
     )
     holders = materialize(
-        alike.select("levels", "original", F.explode(F.flatten("held")).alias("part")).join(wanted, "part", "left_semi")
+        deepest.join(parsed.select("id", "parts"), F.col("original.id") == F.col("id"))
+        .select("original", F.explode(F.array_distinct(F.flatten(down_to))).alias("part"))
+        .join(wanted, "part", "left_semi")
     )
     counts = holders.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("original").alias("earliest"))
     ranked = materialize(
