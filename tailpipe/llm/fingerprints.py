@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tailpipe.plans.materialize import materialize
 
 SHINGLE_WORDS = 5
-SKETCH_SIZE = 64
+SKETCH_SIZE = 256
 
 
 def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:

@@ -128,8 +128,10 @@ def balanced_sample(units: DataFrame, seed: int) -> DataFrame:
     round divides their number by a thousand, and a few rounds settle any
     number of rows. Units are decided alike in every run.
     """
-    decided, columns = None, units.columns
-    while True:
+    between = (F.col("chance") > 0) & (F.col("chance") < 1)
+    decided, columns = units.filter(~between), units.columns
+    units = units.filter(between)
+    while not units.isEmpty():
         counts = units.groupBy(F.col("stratum").alias("of")).agg(
             F.ceil(F.count(F.lit(1)) / GROUP_DOCUMENTS).alias("groups")
         )
@@ -137,13 +139,9 @@ def balanced_sample(units: DataFrame, seed: int) -> DataFrame:
         grouped = grouped.withColumn("group", F.pmod(F.xxhash64("tie"), F.col("groups")))
         moved = grouped.groupBy("stratum", "group").applyInArrow(_balance(seed), grouped.schema)
         moved = materialize(moved.select(*columns))
-        between = (F.col("chance") > 0) & (F.col("chance") < 1)
-        done = moved.filter(~between)
-        decided = done if decided is None else decided.unionByName(done)
-        units = moved.filter(between)
-        if units.isEmpty():
-            return decided
+        decided, units = decided.unionByName(moved.filter(~between)), moved.filter(between)
         seed += 1
+    return decided
 
 
 def mix(

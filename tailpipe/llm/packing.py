@@ -144,17 +144,18 @@ def pack(
     pieces = materialize(
         documents.select(F.col(id_column), F.col(text_column)).mapInArrow(
             _cut(vocabulary, capacity, piece or capacity // 4, end_id), pieces_schema
-        )
+        ).withColumn("place", F.monotonically_increasing_id())
     )
     rest = pieces.filter(F.col("length") < capacity)
     groups = max(1, math.ceil(rest.count() / GROUP_PIECES))
-    dealt = rest.withColumn("group", F.pmod(F.xxhash64("doc", "start", "length", "ids_crc32"), F.lit(groups)))
+    # The place tells equal rows apart, so that any number of them spreads over all groups.
+    dealt = rest.withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups))).drop("place")
     placed_schema = T.StructType([*dealt.schema.fields, *(T.StructField(c, T.LongType()) for c in ("window", "offset"))])
     placed = dealt.groupBy("group").applyInArrow(_place(capacity), placed_schema)
     # Groups number their windows from 0; a group has fewer windows than pieces.
     small = placed.withColumn("sequence_id", F.col("group") + F.col("window") * F.lit(groups))
     whole = pieces.filter(F.col("length") == capacity).withColumns(
-        {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+        {"sequence_id": -1 - F.col("place"), "offset": F.lit(0).cast("long")}
     )
     columns = [F.col("doc").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return small.select(*columns).unionByName(whole.select(*columns))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailpipe.llm.tokenizing import TextEncoder, Vocabulary
+from tailpipe.plans.materialize import materialize
 
 CACHE_SCHEMA = "content binary, n_tokens bigint"
 
@@ -79,4 +80,6 @@ def token_counts(
     )
     path = add_missing_counts(keyed.select("content", "text"), vocabulary, cache_dir)
     sized = keyed.select(id_column, F.octet_length("text").cast("long").alias("n_bytes"), "content")
-    return sized.join(_stored(documents.sparkSession, path), "content").select(id_column, "n_bytes", "n_tokens")
+    # Computed before the join: Spark splits the rows of a text with very many copies only where no aggregation shares the stage.
+    counts = materialize(_stored(documents.sparkSession, path))
+    return sized.join(counts, "content").select(id_column, "n_bytes", "n_tokens")

@@ -3,10 +3,12 @@
 All texts are made up for the tests.
 """
 
+import hashlib
 import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -80,6 +82,8 @@ def test_packing_places_every_token_once(documents, empty):
         n, copies = encoder.count(text) + 1, 2 if i == 9 else 1
         assert sorted(x for p in own for x in range(p.start, p.start + p.length)) == sorted(list(range(n)) * copies)
         assert {p.doc_tokens for p in own} == {n}
+        ids = encoder.ids(text) + (1).to_bytes(4, "little")
+        assert all(p.ids_crc32 == zlib.crc32(ids[4 * p.start : 4 * (p.start + p.length)]) for p in own)
     by_sequence = itertools.groupby(sorted(pieces, key=lambda p: (p.sequence_id, p.offset)), key=lambda p: p.sequence_id)
     for _, placed in by_sequence:
         at = 0
@@ -90,6 +94,15 @@ def test_packing_places_every_token_once(documents, empty):
     assert packing.pack(empty, v).count() == 0
 
 
+def test_equal_rows_without_an_id_share_no_group(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    rows = spark.createDataFrame([(None, "one and the same text")] * 3000, "doc_id bigint, text string")
+    pieces = packing.pack(rows, vocabulary("word_bpe_49k.json"), capacity=64).toPandas()
+    assert len(pieces) == 3000 and pieces.groupby("sequence_id").length.sum().max() <= 64
+    # A group numbers its sequences by its own remainder of 60.
+    assert (pieces.groupby(pieces.sequence_id % 60).size() < 120).all()
+
+
 def test_differencing_beats_chance_and_keeps_all():
     sizes = [random.Random(i).randint(1, 500) for i in range(900)]
     windows = packing.pack_group(sizes, 2048)
@@ -110,6 +123,22 @@ def test_mix_meets_its_targets(spark, documents, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_targets_equal_a_plain_loop(spark):
+    """Sources are filled by weight; what one cannot give goes to the others until none is above its limit."""
+    sizes = {"a": 100, "b": 4000, "c": 900, "d": 10, None: 2500}
+    weights = dict(zip(sizes, itertools.cycle((5, 2, 1))))
+    left, open_, targets = 1.5 * sum(sizes.values()), set(sizes), {}
+    while full := [s for s in open_ if left * weights[s] / sum(weights[o] for o in open_) > 2 * sizes[s]]:
+        for s in full:
+            targets[s] = 2 * sizes[s]
+            left -= targets[s]
+            open_.remove(s)
+    targets |= {s: left * weights[s] / sum(weights[o] for o in open_) for s in open_}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+    found = {r.source: r.target for r in mixing.source_targets(table, (5, 2, 1), 1.5, 2.0).collect()}
+    assert found == pytest.approx(targets)
+
+
 def test_toxicity_sees_through_disguise(spark, documents):
     lexicon = Lexicon({" clown ": 6.0, " lowe": 5.0}, frozenset({" clown fish "}))
     assert fold("The cl0wn, Сlown!") == " the clown clown "
@@ -327,3 +356,27 @@ def test_fingerprints(spark, documents, empty):
         (fingerprints.merge(whole, part) == whole).alias("merged"),
     ).first()
     assert 2600 < row.n < 5600 and row.inside > 0.6 and row.merged
+
+
+def test_likeness_is_near_the_exact_one(documents, spark):
+    near = " ".join("new" if i % 100 == 7 else w for i, w in enumerate(words(3, 30_000).split(" ")))
+    texts = {i: t or "" for i, t, *_ in odd_documents()} | {100: near, 101: words(3, 30_000)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+
+    def shingles(text):
+        found = [w for w in re.split(r"[\x20\x09-\x0D]+", text.lower()) if w]
+        return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
+
+    def alike(a, b):
+        a, b = shingles(a), shingles(b)
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    order = sorted(texts, reverse=True)
+    following = dict(zip(order, [*order[1:], order[0]]))
+    for r in fingerprints.compare_with_edits(df).collect():
+        text, after = texts[r.doc_id], texts[following[r.doc_id]]
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert r.near_edited == pytest.approx(alike(text, edited), abs=0.12)
+        assert r.near_next == pytest.approx(alike(text, after), abs=0.12)
