@@ -28,7 +28,7 @@ from tailpipe.operators.reshape import normalize_types as normalize
 from tailpipe.operators.reshape import select_measures as select_prefixed
 from tailpipe.operators.reshape import to_long
 from tailpipe.operators.reshape import unpivot_long as unpivot
-from tailpipe.plans import deliveries
+from tailpipe.plans import deliveries, standing
 from tailpipe.plans.analysis import (
     analysis_cube,
     clean_facts as clean_facts_of,
@@ -648,6 +648,25 @@ def monthly_releases(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return deliveries.monthly_releases(rows, months, f"{out_dir}/releases")
 
 
+def standing_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The temporal summary of all workbook deliveries, from states that are stored month by month.
+
+    Each month in which files landed is one delivery. With the ``state_dir`` of
+    an earlier run, only files of later months are decoded, and of the earlier
+    facts only those near the trim bounds are read. Run it when a month is over.
+    """
+    from tailpipe.sources.workbooks import ingest_workbooks
+
+    state_dir = state_dir or run_output_dir(spark, "standing-summary")
+    landed = F.date_format(F.to_utc_timestamp("modification_time", F.current_timezone()), "yyyy-MM")
+    files = _workbook_files(spark, data_dir).withColumn("month", landed)
+    stored = standing.deliveries(spark, state_dir)
+    for month in sorted({r.month for r in files.select("month").distinct().collect()} - stored.keys()):
+        rows = ingest_workbooks(files.where(F.col("month") == month), sheet=None)
+        standing.add_delivery(to_long(rows), state_dir, month)
+    return deliveries.counted_summary(standing.standing_cube(spark, state_dir))
+
+
 def workbook_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the workbook table as a stream; return the rows landed so far.
 
