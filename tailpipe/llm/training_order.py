@@ -138,8 +138,9 @@ def training_shards(
     ``starts``), the block ``tokens``, and ``ends_before``, the slot after the
     last one of its file. Later sessions read the same folder with Spark.
 
-    A task writes the ``file_shards`` shards of one range of slots (more, if
-    there would be over ``MOST_FILES`` files), in order, to a folder of their own.
+    A task writes the shards of one range of slots, in order, to a folder of
+    their own: ``file_shards`` of them, fewer if some cores had none to write,
+    and more if there would be over ``MOST_FILES`` files.
 
     Null and empty texts give one sequence of end tokens, repeated rows one set
     of sequences each, an empty table no shard.
@@ -166,7 +167,9 @@ def training_shards(
         n += count
     firsts = spark.createDataFrame(list(before.items()), "of int, first bigint")
 
-    range_slots = shard_sequences * max(file_shards, math.ceil(n / shard_sequences / MOST_FILES))
+    count = math.ceil(n / shard_sequences)
+    most = min(file_shards, math.ceil(count / spark.sparkContext.defaultParallelism))
+    range_slots = shard_sequences * max(1, most, math.ceil(count / MOST_FILES))
 
     @pandas_udf("bigint")
     def slot(index: pd.Series) -> pd.Series:
