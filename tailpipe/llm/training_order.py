@@ -31,6 +31,8 @@ from tailpipe.llm.tokenizing import TextEncoder, Vocabulary
 ROUNDS = 4
 #: Most files that shards are written to; beyond, files grow.
 MOST_FILES = 20_000
+#: Bytes of shards that a task holds while it writes them.
+FILE_BLOCK = 32 << 20
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -123,7 +125,7 @@ def training_shards(
     end_id: int = 50256,
     width: int = 2,
     shard_sequences: int = 2048,
-    file_shards: int = 64,
+    file_shards: int = 16,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -191,7 +193,8 @@ def training_shards(
         placed.repartitionById(max(1, math.ceil(n / range_slots)), "range")
         .sortWithinPartitions("slot")
         .mapInArrow(_join_blocks(shard_sequences, to_arrow_schema(out)), out)
-        .write.partitionBy("ends_before")
+        .write.option("parquet.block.size", FILE_BLOCK)
+        .partitionBy("ends_before")
         .parquet(shards)
     )
     return spark.read.schema(out).parquet(shards)
