@@ -31,8 +31,16 @@ from tailpipe.llm.tokenizing import TextEncoder, Vocabulary
 ROUNDS = 4
 #: Most files that shards are written to; beyond, files grow.
 MOST_FILES = 20_000
-#: Bytes of shards that a task holds while it writes them.
-FILE_BLOCK = 32 << 20
+#: Sequences that a task hands to Spark at once; more where one document has more.
+HANDED_OVER = 2048
+#: Each shard is a row group and a page of its own, so that tasks write and read one at a time;
+#: by default pages are closed after 100 rows at the earliest.
+SHARD_FILES = {
+    "compression": "zstd",
+    "parquet.block.row.count.limit": 1,
+    "parquet.enable.dictionary#tokens": "false",
+    "parquet.column.statistics.enabled#tokens": "false",
+}
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -61,22 +69,32 @@ def _sequences(vocabulary: Vocabulary, length: int, end_id: int, width: int):
     def run(batches):
         encoder, task, at = TextEncoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
+            held, counts, waiting = [], [], 0
+            for row, text in enumerate(batch.column(1), 1):
                 ids = np.frombuffer(encoder.ids(text.as_py()), np.uint32)
                 count = len(ids) // length + 1
                 padded = np.full(count * length, end_id, f"<u{width}")
                 padded[: len(ids)] = ids
+                held.append(padded)
+                counts.append(count)
+                waiting += count
+                if waiting < HANDED_OVER and row < len(batch):
+                    continue
+                docs = batch.column(0)[row - len(counts) : row]
+                before = np.cumsum(counts) - counts
+                tokens = pa.py_buffer(np.concatenate(held))
                 yield pa.record_batch(
                     [
-                        pa.array([task] * count, pa.int32()),
-                        pa.array(range(at, at + count), pa.int64()),
-                        pa.array([doc.as_py()] * count, batch.column(0).type),
-                        pa.array(range(0, count * length, length), pa.int64()),
-                        pa.array([row.tobytes() for row in padded.reshape(count, length)], pa.binary()),
+                        pa.array(np.full(waiting, task, np.int32)),
+                        pa.array(np.arange(at, at + waiting)),
+                        docs.take(pa.array(np.repeat(np.arange(len(docs)), counts))),
+                        pa.array((np.arange(waiting) - np.repeat(before, counts)) * length),
+                        pa.Array.from_buffers(pa.binary(length * width), waiting, [None, tokens]).cast(pa.binary()),
                     ],
                     ["task", "place", "doc", "start", "tokens"],
                 )
-                at += count
+                at += waiting
+                held, counts, waiting = [], [], 0
 
     return run
 
@@ -193,7 +211,7 @@ def training_shards(
         placed.repartitionById(max(1, math.ceil(n / range_slots)), "range")
         .sortWithinPartitions("slot")
         .mapInArrow(_join_blocks(shard_sequences, to_arrow_schema(out)), out)
-        .write.option("parquet.block.size", FILE_BLOCK)
+        .write.options(**SHARD_FILES)
         .partitionBy("ends_before")
         .parquet(shards)
     )

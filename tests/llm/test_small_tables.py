@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import glob
 import hashlib
 import itertools
 import os
@@ -11,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,6 +237,31 @@ def test_shards_hold_every_sequence_once(spark, documents, empty, scratch):
     assert training_shards(empty, v, os.path.join(scratch, "b")).count() == 0
 
 
+def test_tasks_write_and_read_one_shard_at_a_time(spark, documents, scratch):
+    """Several shards in one row group or page would be held in memory together."""
+    training_shards(documents, vocabulary("byte_bpe_50k.json"), scratch, length=16, shard_sequences=100, file_shards=8)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(os.path.join(scratch, "shards", "*", "*.parquet"))]
+    assert max(f.num_rows for f in files) > 1
+    assert all(f.row_group(i).num_rows == 1 for f in files for i in range(f.num_row_groups))
+
+
+def test_long_and_short_documents_share_batches(spark, documents, scratch):
+    """Sequences stay with their documents, whether a batch holds many documents or a part of the table's."""
+    v = vocabulary("byte_bpe_50k.json")
+    shards = training_shards(documents.coalesce(1), v, scratch, length=4, width=4, shard_sequences=5000)
+    encoder, expected = TextEncoder(v), {}
+    for i, text, *_ in odd_documents():
+        ids = list(np.frombuffer(encoder.ids(text), np.uint32))
+        ids += [50256] * (4 - len(ids) % 4)
+        expected |= {(i, s): ids[s : s + 4] for s in range(0, len(ids), 4)}
+    got = [
+        ((doc, start), np.frombuffer(bytes(r.tokens[16 * k : 16 * (k + 1)]), "<u4").tolist())
+        for r in shards.collect()
+        for k, (doc, start) in enumerate(zip(r.docs, r.starts))
+    ]
+    assert len(got) == len(expected) > 3 * 2048 and dict(got) == expected
+
+
 def test_urls(spark):
     rules = [url_filter.ListedRule("allow", "com"), url_filter.ListedRule("block", "a.com", "/en/"), url_filter.ListedRule("allow", "www.a.com", "/en/")]
     urls = {
