@@ -26,6 +26,18 @@ from tailpipe.sources.tables import read_table
 FILE_ROWS = 36
 
 
+#: Bytes of texts that go to a Python worker at once. Executors and workers hold several such batches for each task.
+BATCH_BYTES = "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches of ``BATCH_BYTES``.
+
+    The setting stays in the session, because Spark runs the last part of a stage when its result is written.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``docs`` has it."""
     taken = {c.lower() for c in docs.columns}
@@ -50,6 +62,7 @@ def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold; null and empty texts stay."""
+    small_batches(spark)
     name = free_name(docs, "toxicity_score")
     scored = score(docs, learned_lexicon(spark, docs, data_dir), output=name)
     return scored.filter(F.col(name) < TOXIC_FROM).select(*(F.col(f"`{c}`") for c in docs.columns))
@@ -60,6 +73,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts are like no other and all stay.
     """
+    small_batches(spark)
     keyed, key = with_row_key(spark, docs)
     groups = near_duplicates(keyed, words=5, percent=80, id_column=key).select(F.col(key).alias("row"), "component_id")
     ids = keyed.select(F.col(key).alias("of"), "doc_id")
@@ -84,6 +98,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Null and empty texts give their end token alone; only ``doc_id`` and ``text`` are read.
     """
+    small_batches(spark)
     return pack(docs, vocabulary("word_bpe_49k.json"), capacity=2048, end_id=1)
 
 

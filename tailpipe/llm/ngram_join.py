@@ -37,6 +37,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 
 from tailpipe.llm.components import components
 from tailpipe.llm.shingles import shingle_set
+from tailpipe.llm.workers import tidy
 from tailpipe.plans.materialize import materialize
 
 #: N-grams that may be sent to the tasks as frequent ones, 8 bytes each.
@@ -54,12 +55,15 @@ def _count_frequent(words: int):
     """N-grams that at least three documents of a stretch of the task share."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= 3
-        return pa.record_batch(
-            [pa.array(tokens[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["token", "n"]
-        )
-
+        """Empties ``sets`` and sorts in place, as the n-grams are most of what the task holds."""
+        tokens = np.concatenate(sets)
+        sets.clear()
+        tokens.sort()
+        # All but the first two of equal n-grams are like the one two places before.
+        often, more = np.unique(tokens[2:][tokens[2:] == tokens[:-2]], return_counts=True)
+        return pa.record_batch([pa.array(often.view(np.int64)), pa.array(more.astype(np.int64) + 2)], ["token", "n"])
+
+    @tidy
     def run(batches):
         sets, held = [], 0
         for batch in batches:
@@ -68,7 +72,7 @@ def _count_frequent(words: int):
                 held += len(sets[-1])
                 if held >= COUNTED_TOGETHER:
                     yield counted(sets)
-                    sets, held = [], 0
+                    held = 0
         if sets:
             yield counted(sets)
 
@@ -101,6 +105,7 @@ def _describe(words: int, percent: int, frequent: np.ndarray):
             return np.zeros(len(tokens), bool)
         return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
 
+    @tidy
     def run(batches):
         for batch in batches:
             rows = []
@@ -129,6 +134,7 @@ def _describe(words: int, percent: int, frequent: np.ndarray):
     return run
 
 
+@tidy
 def _shared(batches):
     """Of entries sorted by n-gram, those whose n-gram others have too, with the tile each belongs to."""
     held, before, at = None, None, 0
@@ -196,6 +202,7 @@ def _pairs(percent: int, nearest: bool):
         new = b[1:] != b[:-1] if nearest else (b[1:] != b[:-1]) | (a[1:] != a[:-1])
         return np.stack([a, b, apart])[:, np.concatenate(([True], new))[: len(a)]]
 
+    @tidy
     def run(batches):
         held, pairs, many = None, [], 0
         for batch in _with_end(batches):
@@ -230,6 +237,7 @@ def _with_end(batches):
 def _not_far(percent: int):
     """Pairs whose long signatures allow them to be similar."""
 
+    @tidy
     def run(batches):
         for batch in batches:
             near = []
@@ -246,6 +254,7 @@ def _not_far(percent: int):
 
 
 def _verify(words: int, percent: int):
+    @tidy
     def run(batches):
         known: dict[int, np.ndarray] = {}
 

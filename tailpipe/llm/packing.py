@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailpipe.llm.tokenizing import TextEncoder, Vocabulary
+from tailpipe.llm.workers import tidy
 from tailpipe.plans.materialize import materialize
 
 #: Remainders packed together, on average. More make windows fuller, at a cost that grows with the square.
@@ -77,6 +78,7 @@ def _cut(vocabulary: Vocabulary, capacity: int, piece: int, end_id: int):
     """Pieces of each document: whole sequences first, then the rest in pieces of at most ``piece`` tokens."""
     end = end_id.to_bytes(4, "little")
 
+    @tidy
     def run(batches):
         encoder = TextEncoder(vocabulary)
         for batch in batches:

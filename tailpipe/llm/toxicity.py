@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailpipe.llm.workers import tidy
 from tailpipe.plans.materialize import materialize
 
 #: Look-alikes and the plain letters that they stand for: Cyrillic, Greek, capitals of both, digits and signs.
@@ -91,6 +92,7 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.intercept + self.slope * strength))))
 
 
+@tidy
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words and beginnings of words of each labelled document, counted per batch."""
     from collections import Counter
@@ -110,6 +112,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _phrases(entries: frozenset[str]):
     """Two-word phrases around entries, with their counts by label."""
 
+    @tidy
     def run(batches):
         for batch in batches:
             rows = []
@@ -220,6 +223,7 @@ def _fit(texts: DataFrame, lexicon: Lexicon) -> Lexicon:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    @tidy
     def strengths(batches):
         strength = lexicon.matcher()
         for batch in batches:
@@ -256,6 +260,7 @@ def score(documents: DataFrame, lexicon: Lexicon, text_column: str = "text", out
     """
     others = [c for c in documents.columns if c != output]
 
+    @tidy
     def run(batches):
         strength = lexicon.matcher()
         for batch in batches:
